@@ -21,22 +21,30 @@ from ..functions.columns import DateLike, as_date, date_lit, event_day, month_st
 SITE_HITS = "site_hits"
 
 
-def user_daily_hits(events: DataFrame) -> DataFrame:
-    """Per user and day, the number of raw hits (repeats counted)."""
+def user_daily_hits(events: DataFrame, by_day: bool = True) -> DataFrame:
+    """Per user and day, the number of raw hits (repeats counted).
+
+    ``by_day=False`` groups by user only, for rows of a single day: the
+    aggregate is then partitioned by the user alone, which a following join
+    on the user reuses without another shuffle.
+    """
+    keys = ["user_id", event_day("event_time").alias("event_date")] if by_day else ["user_id"]
     return (
         events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", event_day("event_time").alias("event_date"))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("num_site_hits"))
     )
 
 
-def host_daily_metrics(events: DataFrame) -> DataFrame:
+def host_daily_metrics(events: DataFrame, by_day: bool = True) -> DataFrame:
     """Per host and day, after dropping rows missing a user, device or host and
-    exact repeats: ``site_hits`` and exact ``distinct_users``."""
+    exact repeats: ``site_hits`` and exact ``distinct_users``. ``by_day=False``
+    groups by host only, for rows of a single day."""
     clean = events.where(
         F.col("user_id").isNotNull() & F.col("device_id").isNotNull() & F.col("host").isNotNull()
     ).distinct()
-    return clean.groupBy("host", event_day("event_time").alias("event_date")).agg(
+    keys = ["host", event_day("event_time").alias("event_date")] if by_day else ["host"]
+    return clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("site_hits"),
         F.count_distinct("user_id").alias("distinct_users"),
     )

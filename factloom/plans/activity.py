@@ -182,7 +182,8 @@ def host_step(spark: SparkSession, events: DataFrame, path: str, day: dt.date) -
         F.col("user_id").isNotNull() & F.col("host").isNotNull() & ts_on_day("event_time", day)
     ).select("host")
     snap = cumulative.cumulate_step(previous, today, "host", day).select(*HOSTS_CUMULATED.fieldNames())
-    upsert(spark, snap, path, HOST_SNAPSHOT_KEY, ["snapshot_date"], HOSTS_CUMULATED, check_batch_key=False)
+    upsert(spark, snap, path, HOST_SNAPSHOT_KEY, ["snapshot_date"], HOSTS_CUMULATED, check_batch_key=False,
+           partitions=[{"snapshot_date": day}])
 
 
 def hosts_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import event_day
@@ -33,8 +34,16 @@ def load_web_events(spark: SparkSession, data_dir: str, table_root: str | None =
 
 
 def write_web_events(events: DataFrame, path: str) -> None:
-    """Deduplicate hits and replace the event-day partitions they fall on."""
-    rows = dedupe.dedupe_rows(events).withColumn("event_date", event_day("event_time"))
+    """Deduplicate hits and replace the event-day partitions they fall on.
+
+    Hits are range-partitioned by ``event_time`` first. Exact copies share
+    their time, so they meet in one task and the distinct needs no second
+    shuffle; each task then holds a contiguous slice of time and writes files
+    for one or two days only, instead of every task writing every day. Range
+    bounds come from a sample, so a busy day is split across tasks.
+    """
+    clustered = events.repartitionByRange(F.col("event_time"))
+    rows = dedupe.dedupe_rows(clustered).withColumn("event_date", event_day("event_time"))
     replace_partitions(rows, path, ["event_date"])
 
 

@@ -42,7 +42,8 @@ def write_user_maps(spark: SparkSession, maps: DataFrame, path: str, buckets: in
     """Upsert user maps into the keyed table at ``path``: a user's whole map is
     replaced, not merged; a user repeated within the batch is an error."""
     stored = USER_MAPS_STORED
-    batch = maps.withColumn("user_bucket", bucket_column(["user_id"], buckets))
+    # One task per bucket, so each bucket partition is written as one file set.
+    batch = maps.withColumn("user_bucket", bucket_column(["user_id"], buckets)).repartition(buckets, "user_bucket")
     upsert(spark, batch, path, ["user_id", "user_bucket"], ["user_bucket"], stored)
     return read_written(spark, path, stored).select(*USER_DEVICES_CUMULATED.fieldNames())
 

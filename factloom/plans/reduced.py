@@ -115,9 +115,10 @@ def user_array_step(spark: SparkSession, events: DataFrame, path: str, day: dt.d
     state = read_written(spark, path, ARRAY_METRICS).where(
         (F.col("month_start") == F.lit(month)) & (F.col("metric_name") == F.lit(reduced.SITE_HITS))
     )
-    daily = reduced.user_daily_hits(events.where(ts_on_day("event_time", day)))
+    daily = reduced.user_daily_hits(events.where(ts_on_day("event_time", day)), by_day=False)
     step = reduced.reduce_step(state, daily, "user_id", day, HITS).select(*ARRAY_METRICS.fieldNames())
-    upsert(spark, step, path, ARRAY_KEY, ["month_start"], ARRAY_METRICS, check_batch_key=False)
+    upsert(spark, step, path, ARRAY_KEY, ["month_start"], ARRAY_METRICS, check_batch_key=False,
+           partitions=[{"month_start": month}])
 
 
 def reduce_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -166,9 +167,10 @@ def host_array_step(spark: SparkSession, events: DataFrame, path: str, day: dt.d
     state = read_written(spark, path, HOSTS_REDUCED).where(
         (F.col("month_start") == F.lit(month)) & (F.col("metric_name") == F.lit(reduced.SITE_HITS))
     )
-    daily = reduced.host_daily_metrics(events.where(ts_on_day("event_time", day)))
+    daily = reduced.host_daily_metrics(events.where(ts_on_day("event_time", day)), by_day=False)
     step = reduced.reduce_step(state, daily, "host", day, HOST_ARRAYS).select(*HOSTS_REDUCED.fieldNames())
-    upsert(spark, step, path, HOST_ARRAY_KEY, ["month_start"], HOSTS_REDUCED, check_batch_key=False)
+    upsert(spark, step, path, HOST_ARRAY_KEY, ["month_start"], HOSTS_REDUCED, check_batch_key=False,
+           partitions=[{"month_start": month}])
 
 
 def hosts_reduced_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -200,7 +202,9 @@ def reduce_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("user_id")
     )
     state = build_user_arrays(events, JAN_START, day - dt.timedelta(days=1)).join(top, "user_id", "left_semi")
-    today = reduced.user_daily_hits(events.where(ts_on_day("event_time", day))).join(top, "user_id", "left_semi")
+    today = reduced.user_daily_hits(events.where(ts_on_day("event_time", day)), by_day=False).join(
+        top, "user_id", "left_semi"
+    )
     state_if_active = state.join(today.select("user_id"), "user_id", "left_semi")
     step = reduced.reduce_step(state_if_active, today, "user_id", day, HITS)
     return step.select(*ARRAY_METRICS.fieldNames())

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,13 +114,19 @@ def upsert(
     partition_by: list[str],
     schema: T.StructType,
     check_batch_key: bool = True,
+    partitions: list[dict] | None = None,
 ) -> None:
     """Upsert ``batch`` into the table at ``path`` on ``key``.
 
     A key repeated or null within the batch is an error (the check can be
     skipped for batches unique by construction, such as a full outer join of
     two keyed inputs). Every partition column must be part of the key, so a
-    key's old and new rows share a partition.
+    key's old and new rows share a partition. ``partitions`` names the
+    partitions the batch can touch when the caller knows them (e.g. one day or
+    one month), which prunes the read of old rows without scanning the batch.
+
+    Old and new rows are merged in one pass: both are shuffled by key and the
+    new row wins, so the batch is computed once.
     """
     missing = [c for c in partition_by if c not in key]
     if missing:
@@ -128,10 +135,19 @@ def upsert(
         assert_key(batch, key, "upsert batch")
     batch = batch.select(*schema.fieldNames())
     if table_exists(spark, path):
-        touched = batch.select(*partition_by).distinct()
-        old = read_written(spark, path, schema).join(touched, partition_by, "left_semi")
-        kept = old.join(batch.select(*key), key, "left_anti")
-        merged = kept.unionByName(batch)
+        old = read_written(spark, path, schema)
+        if partitions is not None:
+            wanted = reduce(
+                lambda a, b: a | b,
+                [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in p.items()]) for p in partitions],
+            )
+            old = old.where(wanted)
+        else:
+            old = old.join(batch.select(*partition_by).distinct(), partition_by, "left_semi")
+        both = old.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+        newest = Window.partitionBy(*key).orderBy(F.col("_new").desc())
+        merged = both.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+        merged = merged.drop("_rank", "_new")
     else:
         merged = batch
     replace_partitions(merged, path, partition_by)
