@@ -43,8 +43,9 @@ def active_date_sets(activity: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _snapshots_from_sets(sets: DataFrame, key: str, from_day: dt.date, end: dt.date) -> DataFrame:
+def snapshots_from_sets(sets: DataFrame, key: str, from_day: DateLike, end: DateLike) -> DataFrame:
     """Fan entity date sets out to one snapshot row per day in ``[max(first, from_day), end]``."""
+    from_day, end = as_date(from_day), as_date(end)
     start = F.greatest(F.col("_first"), date_lit(from_day))
     days = sets.where(F.col("_first") <= date_lit(end)).select(
         key, "_dates", F.explode(F.sequence(start, date_lit(end))).alias("snapshot_date")
@@ -53,15 +54,19 @@ def _snapshots_from_sets(sets: DataFrame, key: str, from_day: dt.date, end: dt.d
     return days.select(key, F.reverse(upto).alias("dates_active"), "snapshot_date")
 
 
+def range_date_sets(activity: DataFrame, key: str, start: DateLike, end: DateLike) -> DataFrame:
+    """``active_date_sets`` of the activity dated ``start`` to ``end``."""
+    in_range = activity.where(F.col("date_active").between(date_lit(start), date_lit(end)))
+    return active_date_sets(in_range, key)
+
+
 def cumulate_range(activity: DataFrame, key: str, start: DateLike, end: DateLike) -> DataFrame:
     """One snapshot per entity and day from its first active day in range to ``end``.
 
     ``activity`` holds ``(key, date_active)`` rows, duplicates allowed.
     Columns: ``key``, ``dates_active`` (newest first), ``snapshot_date``.
     """
-    s, e = as_date(start), as_date(end)
-    in_range = activity.where(F.col("date_active").between(date_lit(s), date_lit(e)))
-    return _snapshots_from_sets(active_date_sets(in_range, key), key, s, e)
+    return snapshots_from_sets(range_date_sets(activity, key, start, end), key, start, end)
 
 
 def snapshot_as_of(activity: DataFrame, key: str, start: DateLike, as_of: DateLike) -> DataFrame:
@@ -116,20 +121,19 @@ def restate_snapshots(
         F.array_sort(F.array_union(F.coalesce("_old", empty), F.coalesce("_new", empty))).alias("_dates"),
     )
     sets = merged.select(key, "_dates", F.col("_dates")[0].alias("_first"))
-    return _snapshots_from_sets(sets, key, f, e)
+    return snapshots_from_sets(sets, key, f, e)
 
 
 def activity_streaks(activity: DataFrame, key: str) -> DataFrame:
     """Per entity and active day, the unbroken run of active days ending there, newest first.
 
-    Days of one run share ``day - row_number`` (the island id). The run start is
-    the island's first day; its dates are generated, not collected. Both windows
-    partition by the entity, so the second reuses the first's shuffle.
+    Each entity's sorted day set is built once (one shuffle, partial sets per
+    task). Days of one run share ``day - position`` (the island id); the run's
+    first day is the island minimum, a window that reuses the entity
+    partitioning, and the run's dates are generated, not collected.
     """
-    days = activity.select(key, "date_active").distinct()
-    by_entity = Window.partitionBy(key).orderBy("date_active")
-    island = F.date_sub(F.col("date_active"), F.row_number().over(by_entity))
-    with_island = days.withColumn("_island", island)
+    days = active_date_sets(activity, key).select(key, F.posexplode("_dates").alias("_pos", "date_active"))
+    with_island = days.withColumn("_island", F.date_sub(F.col("date_active"), F.col("_pos")))
     run_start = F.min("date_active").over(Window.partitionBy(key, "_island"))
     return with_island.select(
         key,

@@ -5,10 +5,11 @@ into every window it belongs to. For a user's active days ``a1 < a2 < ...`` the
 days on which the user counts in a ``w``-day window form the intervals
 ``[a_i, min(a_i + w - 1, a_{i+1} - 1)]``, which do not overlap. Each interval
 adds +1 at its start and -1 after its end; summing those deltas per day and
-taking a running total gives the distinct users per day. The per-user step is a
-``lead`` over at most one row per active day; the daily step works on one row
-per calendar day, so the only unpartitioned window runs over a table bounded
-by the calendar, not by the data.
+taking a running total gives the distinct users per day. Each user's next
+active day comes from its sorted day set (one shuffle from raw rows, with a
+partial set per task); the daily step works on one row per calendar day, so the
+only unpartitioned window runs over a table bounded by the calendar, not by
+the data.
 """
 
 from __future__ import annotations
@@ -26,19 +27,33 @@ def calendar(spark: SparkSession, start: DateLike, end: DateLike, name: str = "s
     return spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias(name))
 
 
-def _with_next_day(pairs: DataFrame) -> DataFrame:
-    by_user = Window.partitionBy("user_id").orderBy("date_active")
-    return pairs.withColumn("_next", F.lead("date_active").over(by_user))
+def user_day_sets(activity: DataFrame) -> DataFrame:
+    """Per user, its distinct active days ascending, from ``(user_id, date_active)`` rows.
+
+    A partial ``collect_set`` runs before the shuffle, so a busy user ships at
+    most one set of days per task. The result is partitioned by user, which
+    every later per-user step reuses.
+    """
+    return activity.groupBy("user_id").agg(F.array_sort(F.collect_set("date_active")).alias("_dates"))
+
+
+def _with_next_day(sets: DataFrame) -> DataFrame:
+    """One row per active day with the user's next active day (null after the last)."""
+    return sets.select(
+        "user_id",
+        F.posexplode("_dates").alias("_pos", "date_active"),
+        "_dates",
+    ).select("user_id", "date_active", F.try_element_at("_dates", F.col("_pos") + 2).alias("_next"))
 
 
-def active_totals(spark: SparkSession, pairs: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def active_totals(spark: SparkSession, activity: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Distinct users active on each day, in the last 7 days and in the last 31 days.
 
-    ``pairs`` holds distinct ``(user_id, date_active)``. One row per day of
-    ``[start, end]``; windows reaching before ``start`` hold fewer days.
+    ``activity`` holds ``(user_id, date_active)`` rows, duplicates allowed. One
+    row per day of ``[start, end]``; windows reaching before ``start`` hold fewer days.
     """
     e = as_date(end)
-    spans = _with_next_day(pairs)
+    spans = _with_next_day(user_day_sets(activity))
     deltas = [F.struct(F.col("date_active").alias("day"), *[F.lit(1).alias(n) for n in WINDOWS])]
     for name, width in WINDOWS.items():
         cover_end = F.least(F.date_add("date_active", width - 1), F.coalesce(F.date_sub("_next", 1), date_lit(e)))
@@ -67,7 +82,7 @@ def active_totals(spark: SparkSession, pairs: DataFrame, start: DateLike, end: D
     return totals.where(F.col("snapshot_date").between(date_lit(start), date_lit(end)))
 
 
-def user_churn(spark: SparkSession, pairs: DataFrame, start: DateLike, end: DateLike, window: int = 31) -> DataFrame:
+def user_churn(spark: SparkSession, activity: DataFrame, start: DateLike, end: DateLike, window: int = 31) -> DataFrame:
     """Per day ``d`` in ``[start, end]``: users monthly active on ``d - 1`` and those of
     them no longer monthly active on ``d``.
 
@@ -75,7 +90,7 @@ def user_churn(spark: SparkSession, pairs: DataFrame, start: DateLike, end: Date
     day from then through ``d``: an active day whose next active day comes more
     than ``window`` days later (or never).
     """
-    spans = _with_next_day(pairs)
+    spans = _with_next_day(user_day_sets(activity))
     leaves = F.date_add("date_active", window)
     churn = (
         spans.where(F.col("_next").isNull() | (F.col("_next") > leaves))
@@ -84,7 +99,7 @@ def user_churn(spark: SparkSession, pairs: DataFrame, start: DateLike, end: Date
     )
     s = as_date(start)
     prev_start = s.fromordinal(s.toordinal() - 1)
-    totals = active_totals(spark, pairs, prev_start, end).select(
+    totals = active_totals(spark, activity, prev_start, end).select(
         F.date_add("snapshot_date", 1).alias("snapshot_date"),
         F.col("monthly_active_users").alias("prev_monthly_active_users"),
     )
@@ -99,18 +114,24 @@ def user_churn(spark: SparkSession, pairs: DataFrame, start: DateLike, end: Date
     )
 
 
-def user_retention(pairs: DataFrame, end: DateLike, max_offset: int = 30) -> DataFrame:
+def user_retention(activity: DataFrame, end: DateLike, max_offset: int = 30) -> DataFrame:
     """Per first-activity cohort and day offset ``k`` in ``0..max_offset`` (on or
-    before ``end``): cohort size, users active again on ``cohort + k``, and their share."""
-    first = pairs.groupBy("user_id").agg(F.min("date_active").alias("cohort_date"))
-    offset = F.datediff("date_active", "cohort_date")
+    before ``end``): cohort size, users active again on ``cohort + k``, and their share.
+
+    Each user's day set gives its cohort (the first day) and its offsets in
+    place, so the only shuffles after the per-user sets are small aggregates
+    keyed by cohort.
+    """
+    sets = user_day_sets(activity).select(F.col("_dates")[0].alias("cohort_date"), "_dates")
+    offsets = F.filter(
+        F.transform("_dates", lambda d: F.datediff(d, F.col("cohort_date"))), lambda k: k <= max_offset
+    )
     retained = (
-        pairs.join(first, "user_id")
-        .where(offset <= max_offset)
-        .groupBy("cohort_date", offset.cast("int").alias("day_offset"))
+        sets.select("cohort_date", F.explode(offsets).alias("day_offset"))
+        .groupBy("cohort_date", "day_offset")
         .agg(F.count(F.lit(1)).alias("retained_users"))
     )
-    sizes = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    sizes = sets.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     last_k = F.least(F.lit(max_offset), F.datediff(date_lit(end), "cohort_date"))
     grid = sizes.where(F.col("cohort_date") <= date_lit(end)).select(
         "cohort_date", "cohort_size", F.explode(F.sequence(F.lit(0), last_k)).alias("day_offset")

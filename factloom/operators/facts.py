@@ -69,6 +69,21 @@ def fact_key_violations(facts: DataFrame) -> DataFrame:
     return key_violations(facts.select(*FACT_KEY), FACT_KEY, "num_rows")
 
 
+def fact_key_counts(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Fact key violations computed from four columns only, without building the facts.
+
+    Every (game, team, player) with a known game keeps exactly one fact row, so
+    the rows sharing a fact key (game date, team, player) are its distinct games.
+    Counting those needs game ids and dates, not the survivor window over all
+    box-score columns, so a pre-write check costs a narrow scan and one small
+    aggregate.
+    """
+    dates = game_context(games).select("game_id", F.col("game_date_est").alias("dim_game_date"))
+    keyed = details.select("game_id", F.col("team_id").alias("dim_team_id"), F.col("player_id").alias("dim_player_id"))
+    per_game = keyed.join(dates, "game_id").select(*FACT_KEY, "game_id").distinct()
+    return key_violations(per_game.drop("game_id"), FACT_KEY, "num_rows")
+
+
 def player_absence(facts: DataFrame, integer_ratio: bool = False) -> DataFrame:
     """Per player name: games, games missed as DNP, total points and the share missed.
 

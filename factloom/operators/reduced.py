@@ -4,11 +4,12 @@ Element ``i`` (1-based) of a month array is the value on day ``i`` of that month
 0 when idle. Values are *placed by day of month*, never appended, so re-running
 or skipping a day cannot shift an array.
 
-``reduce_range`` builds the arrays for a span in one job: daily values are
-aggregated per (entity, day) with a map-side partial step, then per (entity,
-month) into a day -> value map (at most 31 entries), and the dense array is
-generated from it with ``transform(sequence(...))``. ``reduce_step`` advances
-stored month arrays by one day for incremental runs.
+``count_arrays`` builds hit arrays for a span from raw rows in one aggregate
+(31 conditional counts per entity and month). ``reduce_range`` builds arrays
+from any daily values: they are gathered per (entity, month) into a day ->
+value map (at most 31 entries), and the dense array is generated from it with
+``transform(sequence(...))``. ``reduce_step`` advances stored month arrays by
+one day for incremental runs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import DateLike, as_date, date_lit, event_day, month_start
+from ..functions.columns import DateLike, as_date, date_lit, event_day, month_start, ts_in_days
 
 SITE_HITS = "site_hits"
 
@@ -92,6 +93,32 @@ def reduce_range(
     )
 
 
+def count_arrays(
+    events: DataFrame,
+    key: str,
+    ts: str,
+    start: DateLike,
+    end: DateLike,
+    metric_name: str = SITE_HITS,
+    column: str = "metric_array",
+) -> DataFrame:
+    """Month arrays of raw row counts per entity, straight from event rows.
+
+    One aggregate per (entity, month) holds 31 conditional counts, one per day
+    of the month, so there is a single shuffle and the partial aggregate before
+    it turns any number of an entity's rows into one row per task. Arrays run
+    to the month's last day, or to ``end`` in the month holding ``end``.
+    """
+    s, e = as_date(start), as_date(end)
+    rows = events.where(F.col(key).isNotNull() & ts_in_days(ts, s, e))
+    dom = F.dayofmonth(event_day(ts))
+    counts = F.array(*[F.count_if(dom == i) for i in range(1, 32)])
+    per_month = rows.groupBy(key, month_start(event_day(ts)).alias("month_start")).agg(counts.alias("_counts"))
+    length = _month_length(F.col("month_start"), e)
+    dense = F.slice(F.transform("_counts", lambda c: c.cast("float")), 1, length)
+    return per_month.select(key, "month_start", F.lit(metric_name).alias("metric_name"), dense.alias(column))
+
+
 def place_value(array: Column, position: Column, value: Column) -> Column:
     """``array`` with element ``position`` set to ``value``, zero-padded up to it."""
     arr = F.coalesce(array, F.array().cast("array<float>"))

@@ -17,7 +17,7 @@ from ..functions.columns import as_date, day_range, ts_in_days, ts_on_day
 from ..operators import bitmask, cumulative
 from ..sources.checks import assert_key
 from ..sources.schemas import HOSTS_CUMULATED, USERS_CUMULATED
-from ..sources.tables import new_table_root, read_written, replace_partitions, upsert
+from ..sources.tables import materialize, new_table_root, read_written, replace_partitions, upsert
 from .common import JAN_END, JAN_START, run_daily, web_events
 
 SNAPSHOT_KEY = ["user_id", "snapshot_date"]
@@ -54,8 +54,10 @@ def build_users_cumulated(
 
     The key is checked before writing; only the range's partitions are replaced.
     """
-    snaps = cumulative.cumulate_range(user_days(events, start, end), "user_id", start, end)
-    snaps = snaps.select(*USERS_CUMULATED.fieldNames())
+    # The per-user date sets are computed once: the key check and the write
+    # both fan them out, which costs no further shuffle.
+    sets = materialize(spark, cumulative.range_date_sets(user_days(events, start, end), "user_id", start, end))
+    snaps = cumulative.snapshots_from_sets(sets, "user_id", start, end).select(*USERS_CUMULATED.fieldNames())
     assert_key(snaps, SNAPSHOT_KEY, "users_cumulated")
     replace_partitions(snaps, path, ["snapshot_date"])
     return read_written(spark, path, USERS_CUMULATED)

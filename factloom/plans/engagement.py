@@ -16,8 +16,9 @@ CHURN_START = dt.date(2023, 2, 1)
 
 
 def span_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (user_id, date_active) over the span."""
-    return cumulative.daily_activity(web_events(spark, data_dir), "user_id", "event_time", SPAN_START, SPAN_END)
+    """(user_id, date_active) rows of non-null users over the span; repeats are
+    left to the per-user day sets, which absorb them before the shuffle."""
+    return cumulative.activity_days(web_events(spark, data_dir), "user_id", "event_time", SPAN_START, SPAN_END)
 
 
 def daily_active_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import graph
 from ..sources.checks import assert_key, assert_labels
 from ..sources.schemas import EDGE_KEY, EDGE_TYPES, EDGES, VERTEX_KEY, VERTEX_TYPES, VERTICES
-from ..sources.tables import new_table_root, overwrite_table, read_written
+from ..sources.tables import materialize, new_table_root, overwrite_table, read_written
 from .common import table
 
 
@@ -139,7 +139,8 @@ def build_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_vertices(spark: SparkSession, vertices: DataFrame, path: str) -> DataFrame:
-    """Check labels and key, then rebuild the vertex table."""
+    """Check labels and key, then rebuild the vertex table (computed once for both)."""
+    vertices = materialize(spark, vertices)
     assert_labels(vertices, ["type"], VERTEX_TYPES, "vertices")
     assert_key(vertices, VERTEX_KEY, "vertices")
     overwrite_table(vertices, path)
@@ -147,7 +148,8 @@ def write_vertices(spark: SparkSession, vertices: DataFrame, path: str) -> DataF
 
 
 def write_edges(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
-    """Check labels and key, then rebuild the edge table."""
+    """Check labels and key, then rebuild the edge table (computed once for both)."""
+    edges = materialize(spark, edges)
     assert_labels(edges, ["edge_type"], EDGE_TYPES, "edges")
     assert_labels(edges, ["subject_type", "object_type"], VERTEX_TYPES, "edges")
     assert_key(edges, EDGE_KEY, "edges")

@@ -49,8 +49,8 @@ HOST_DAILY_METRICS_SQL = _HOST_DAILY + "SELECT * FROM hd"
 
 
 def build_user_arrays(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    daily = reduced.user_daily_hits(events.where(ts_in_days("event_time", start, end)))
-    return reduced.reduce_range(daily, "user_id", "event_date", HITS, start, end).select(*ARRAY_METRICS.fieldNames())
+    """Hit arrays per user and month for ``[start, end]`` (raw hits, repeats counted)."""
+    return reduced.count_arrays(events, "user_id", "event_time", start, end).select(*ARRAY_METRICS.fieldNames())
 
 
 def user_array_metrics(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from .checks import (
     label_violations,
 )
 from .tables import (
+    materialize,
     new_table_root,
     overwrite_table,
     read_stream,
@@ -27,6 +28,7 @@ __all__ = [
     "duplicate_keys",
     "key_violations",
     "label_violations",
+    "materialize",
     "new_table_root",
     "overwrite_table",
     "read_stream",

@@ -70,6 +70,16 @@ def new_table_root(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a result is both checked and written, so the work behind it is
+    not done twice, and a lost executor does not force recomputing it.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:
@@ -131,9 +141,10 @@ def upsert(
     missing = [c for c in partition_by if c not in key]
     if missing:
         raise ValueError(f"partition columns {missing} must be part of the key {key}")
+    batch = batch.select(*schema.fieldNames())
     if check_batch_key:
+        batch = materialize(spark, batch)
         assert_key(batch, key, "upsert batch")
-    batch = batch.select(*schema.fieldNames())
     if table_exists(spark, path):
         old = read_written(spark, path, schema)
         if partitions is not None:

@@ -73,6 +73,10 @@ def test_key_check_reports_two_games_on_one_date(spark):
     fact_rows = facts.fact_game_details(game_details(spark, rows), g)
     bad = facts.fact_key_violations(fact_rows).collect()
     assert [(b.dim_team_id, b.dim_player_id, b.num_rows) for b in bad] == [(10, 1, 2)]
+    narrow = facts.fact_key_counts(game_details(spark, rows), g).collect()
+    assert [(b.dim_game_date, b.dim_team_id, b.dim_player_id, b.num_rows) for b in narrow] == [
+        (b.dim_game_date, b.dim_team_id, b.dim_player_id, b.num_rows) for b in bad
+    ]
     with pytest.raises(TableCheckError):
         assert_key(fact_rows, ["dim_game_date", "dim_team_id", "dim_player_id"], "facts")
 
@@ -89,6 +93,9 @@ def test_fact_table_write_and_rebuild(spark, scratch, sf0001):
     path = f"{scratch}/facts"
     details = fact_jobs.table(spark, sf0001, "game_details")
     gms = fact_jobs.table(spark, sf0001, "games")
+    assert facts.fact_key_counts(details, gms).count() == facts.fact_key_violations(
+        facts.fact_game_details(details, gms)
+    ).count()
     first = fact_jobs.build_fact_table(spark, details, gms, path).count()
     again = fact_jobs.build_fact_table(spark, details, gms, path).count()
     assert first == again > 0
