@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, day_range, ts_in_days, ts_on_day
+from ..functions.columns import as_date, day_range, ts_in_days
 from ..operators import bitmask, cumulative
 from ..sources.checks import assert_key
 from ..sources.schemas import HOSTS_CUMULATED, USERS_CUMULATED
-from ..sources.tables import materialize, new_table_root, read_written, replace_partitions, upsert
-from .common import JAN_END, JAN_START, run_daily, web_events
+from ..sources.tables import materialize, new_table_root, read_partition, read_written, replace_partitions, upsert
+from .common import JAN_END, JAN_START, run_daily, stage_by_day, web_events
 
 SNAPSHOT_KEY = ["user_id", "snapshot_date"]
 HOST_SNAPSHOT_KEY = ["host", "snapshot_date"]
@@ -97,18 +97,30 @@ def users_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: s
     return read_written(spark, f"{root}/users_cumulated", USERS_CUMULATED)
 
 
-def user_step(spark: SparkSession, events: DataFrame, path: str, day: dt.date) -> None:
-    """One daily step: snapshot of ``day - 1`` plus hits on ``day``; replaces partition ``day``."""
-    prev_day = day - dt.timedelta(days=1)
-    previous = read_written(spark, path, USERS_CUMULATED).where(F.col("snapshot_date") == F.lit(prev_day))
-    today = events.where(F.col("user_id").isNotNull() & ts_on_day("event_time", day)).select("user_id")
+def user_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -> None:
+    """One daily step: snapshot of ``day - 1`` plus the users active on ``day``; replaces partition ``day``.
+
+    ``active`` holds (user_id, date_active) rows; only those dated ``day`` are used.
+    """
+    previous = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", day - dt.timedelta(days=1))
+    today = active.where(F.col("date_active") == F.lit(day)).select("user_id")
     snap = cumulative.cumulate_step(previous, today, "user_id", day).select(*USERS_CUMULATED.fieldNames())
     replace_partitions(snap, path, ["snapshot_date"])
 
 
 def run_user_steps(spark: SparkSession, events: DataFrame, path: str, start: dt.date, end: dt.date) -> list[dt.date]:
-    """Run the user step for each day of ``[start, end]``, resuming after the last completed day."""
-    return run_daily(spark, day_range(start, end), lambda d: user_step(spark, events, path, d), f"{path}_progress")
+    """Run the user step for each day of ``[start, end]``, resuming after the last completed day.
+
+    The remaining days' distinct (user, day) pairs are staged once, so the raw
+    hits are scanned once per run rather than once per day.
+    """
+
+    def make_step(todo: list[dt.date]):
+        active = cumulative.daily_activity(events, "user_id", "event_time", todo[0], todo[-1])
+        staged = stage_by_day(spark, active, "date_active", "users_cumulated_input")
+        return lambda d: user_step(spark, staged, path, d)
+
+    return run_daily(spark, day_range(start, end), make_step, f"{path}_progress")
 
 
 def restate_users_cumulated(
@@ -176,13 +188,13 @@ GROUP BY p.host, s.snapshot_date
 """
 
 
-def host_step(spark: SparkSession, events: DataFrame, path: str, day: dt.date) -> None:
-    """One daily host step, upserted on (host, snapshot_date)."""
-    prev_day = day - dt.timedelta(days=1)
-    previous = read_written(spark, path, HOSTS_CUMULATED).where(F.col("snapshot_date") == F.lit(prev_day))
-    today = events.where(
-        F.col("user_id").isNotNull() & F.col("host").isNotNull() & ts_on_day("event_time", day)
-    ).select("host")
+def host_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -> None:
+    """One daily host step, upserted on (host, snapshot_date).
+
+    ``active`` holds (host, date_active) rows; only those dated ``day`` are used.
+    """
+    previous = read_partition(spark, path, HOSTS_CUMULATED, "snapshot_date", day - dt.timedelta(days=1))
+    today = active.where(F.col("date_active") == F.lit(day)).select("host")
     snap = cumulative.cumulate_step(previous, today, "host", day).select(*HOSTS_CUMULATED.fieldNames())
     upsert(spark, snap, path, HOST_SNAPSHOT_KEY, ["snapshot_date"], HOSTS_CUMULATED, check_batch_key=False,
            partitions=[{"snapshot_date": day}])
@@ -193,7 +205,13 @@ def hosts_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: s
     root = table_root or new_table_root(spark, "hosts_cumulated_daily")
     path = f"{root}/hosts_cumulated"
     events = web_events(spark, data_dir)
-    run_daily(spark, day_range(JAN_START, JAN_END), lambda d: host_step(spark, events, path, d), f"{path}_progress")
+
+    def make_step(todo: list[dt.date]):
+        active = host_days(events, todo[0], todo[-1]).distinct()
+        staged = stage_by_day(spark, active, "date_active", "hosts_cumulated_input")
+        return lambda d: host_step(spark, staged, path, d)
+
+    run_daily(spark, day_range(JAN_START, JAN_END), make_step, f"{path}_progress")
     return read_written(spark, path, HOSTS_CUMULATED)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.tables import read_table, read_written, table_exists
+from ..sources.tables import new_table_root, read_table, read_written, table_exists
 
 # The modelled month and the whole span of the page-hit data.
 JAN_START = dt.date(2023, 1, 1)
@@ -36,23 +36,44 @@ def completed_days(spark: SparkSession, progress_path: str) -> set[dt.date]:
     return {r.step_day for r in read_written(spark, progress_path, PROGRESS).distinct().collect()}
 
 
+def stage_by_day(spark: SparkSession, inputs: DataFrame, day_col: str, label: str) -> DataFrame:
+    """Write a day-by-day job's inputs once, partitioned by ``day_col``, and read them back.
+
+    ``inputs`` holds every remaining day's pre-aggregated rows, computed in
+    one pass over the raw table instead of one filtered scan per day. Rows are
+    range-partitioned on (day, other columns) before the write, so each task
+    writes a few day folders and a busy day is spread over several tasks. The
+    copy goes to a fresh folder under the shared folder; each step then reads
+    only its own day's folder (partition pruning on a file index listed once).
+    """
+    path = new_table_root(spark, label)
+    others = [c for c in inputs.columns if c != day_col]
+    inputs.repartitionByRange(day_col, *others).write.partitionBy(day_col).parquet(path)
+    return spark.read.schema(inputs.schema).parquet(path).select(*inputs.columns)
+
+
 def run_daily(
     spark: SparkSession,
     days: Iterable[dt.date],
-    step: Callable[[dt.date], None],
+    make_step: Callable[[list[dt.date]], Callable[[dt.date], None]],
     progress_path: str,
 ) -> list[dt.date]:
-    """Apply ``step`` to each day in order, resuming after the last completed day.
-
-    A step writes its own output; when it returns, the day is appended to the
-    progress log. A stop between the write and the log entry only repeats that
-    day on resume, which every step tolerates (a repeated day replaces its
-    rows). Returns the days run.
+    """Apply a daily step to each day in order, resuming after the last completed day.
+
+    ``make_step`` receives the days still to run (so it can prepare their
+    inputs once) and returns the step for one day. A step writes its own
+    output; when it returns, the day is appended to the progress log. A stop
+    between the write and the log entry only repeats that day on resume,
+    which every step tolerates (a repeated day replaces its rows). Returns
+    the days run.
     """
     days = sorted(days)
     done = completed_days(spark, progress_path)
     last = max(done) if done else None
     todo = [d for d in days if last is None or d > last]
+    if not todo:
+        return todo
+    step = make_step(todo)
     for d in todo:
         step(d)
         spark.createDataFrame([(d,)], PROGRESS).write.mode("append").parquet(progress_path)

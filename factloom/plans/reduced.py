@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import day_range, ts_in_days, ts_on_day
 from ..operators import reduced
 from ..sources.schemas import ARRAY_METRICS, HOSTS_REDUCED
-from ..sources.tables import new_table_root, read_written, upsert
-from .common import JAN_END, JAN_START, SPAN_END, SPAN_START, run_daily, web_events
+from ..sources.tables import new_table_root, read_partition, read_written, upsert
+from .common import JAN_END, JAN_START, SPAN_END, SPAN_START, run_daily, stage_by_day, web_events
 
 ARRAY_KEY = ["user_id", "month_start", "metric_name"]
 HOST_ARRAY_KEY = ["host", "month_start", "metric_name"]
@@ -109,24 +109,38 @@ def span_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_user_arrays(web_events(spark, data_dir), SPAN_START, SPAN_END)
 
 
-def user_array_step(spark: SparkSession, events: DataFrame, path: str, day: dt.date) -> None:
-    """Advance the stored month arrays by ``day``: reads only that month's state."""
+def user_array_step(spark: SparkSession, daily_hits: DataFrame, path: str, day: dt.date) -> None:
+    """Advance the stored month arrays by ``day``: reads only that month's state.
+
+    ``daily_hits`` holds (user_id, event_date, num_site_hits) rows; only those
+    dated ``day`` are used.
+    """
     month = day.replace(day=1)
-    state = read_written(spark, path, ARRAY_METRICS).where(
-        (F.col("month_start") == F.lit(month)) & (F.col("metric_name") == F.lit(reduced.SITE_HITS))
+    state = read_partition(spark, path, ARRAY_METRICS, "month_start", month).where(
+        F.col("metric_name") == F.lit(reduced.SITE_HITS)
     )
-    daily = reduced.user_daily_hits(events.where(ts_on_day("event_time", day)), by_day=False)
+    daily = daily_hits.where(F.col("event_date") == F.lit(day))
     step = reduced.reduce_step(state, daily, "user_id", day, HITS).select(*ARRAY_METRICS.fieldNames())
     upsert(spark, step, path, ARRAY_KEY, ["month_start"], ARRAY_METRICS, check_batch_key=False,
            partitions=[{"month_start": month}])
 
 
 def reduce_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Build the span's month arrays one day at a time from the stored month state."""
+    """Build the span's month arrays one day at a time from the stored month state.
+
+    The remaining days' hits per user and day are counted in one pass and
+    staged by day, so each step reads one day's counts, not the raw hits.
+    """
     root = table_root or new_table_root(spark, "reduce_daily_step")
     path = f"{root}/array_metrics"
     events = web_events(spark, data_dir)
-    run_daily(spark, day_range(SPAN_START, SPAN_END), lambda d: user_array_step(spark, events, path, d), f"{path}_progress")
+
+    def make_step(todo: list[dt.date]):
+        hits = reduced.user_daily_hits(events.where(ts_in_days("event_time", todo[0], todo[-1])))
+        staged = stage_by_day(spark, hits, "event_date", "array_metrics_input")
+        return lambda d: user_array_step(spark, staged, path, d)
+
+    run_daily(spark, day_range(SPAN_START, SPAN_END), make_step, f"{path}_progress")
     return read_written(spark, path, ARRAY_METRICS)
 
 
@@ -162,23 +176,38 @@ GROUP BY g.host
 """
 
 
-def host_array_step(spark: SparkSession, events: DataFrame, path: str, day: dt.date) -> None:
+def host_array_step(spark: SparkSession, host_daily: DataFrame, path: str, day: dt.date) -> None:
+    """Advance the stored host arrays by ``day``.
+
+    ``host_daily`` holds (host, event_date, site_hits, distinct_users) rows;
+    only those dated ``day`` are used.
+    """
     month = day.replace(day=1)
-    state = read_written(spark, path, HOSTS_REDUCED).where(
-        (F.col("month_start") == F.lit(month)) & (F.col("metric_name") == F.lit(reduced.SITE_HITS))
+    state = read_partition(spark, path, HOSTS_REDUCED, "month_start", month).where(
+        F.col("metric_name") == F.lit(reduced.SITE_HITS)
     )
-    daily = reduced.host_daily_metrics(events.where(ts_on_day("event_time", day)), by_day=False)
+    daily = host_daily.where(F.col("event_date") == F.lit(day))
     step = reduced.reduce_step(state, daily, "host", day, HOST_ARRAYS).select(*HOSTS_REDUCED.fieldNames())
     upsert(spark, step, path, HOST_ARRAY_KEY, ["month_start"], HOSTS_REDUCED, check_batch_key=False,
            partitions=[{"month_start": month}])
 
 
 def hosts_reduced_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Build the January host arrays one day at a time, upserting each day."""
+    """Build the January host arrays one day at a time, upserting each day.
+
+    Each day's host metrics depend on that day's hits only, so they are
+    computed for all remaining days in one pass and staged by day.
+    """
     root = table_root or new_table_root(spark, "hosts_reduced_daily_step")
     path = f"{root}/hosts_reduced_activity"
     events = web_events(spark, data_dir)
-    run_daily(spark, day_range(JAN_START, JAN_END), lambda d: host_array_step(spark, events, path, d), f"{path}_progress")
+
+    def make_step(todo: list[dt.date]):
+        metrics = reduced.host_daily_metrics(events.where(ts_in_days("event_time", todo[0], todo[-1])))
+        staged = stage_by_day(spark, metrics, "event_date", "hosts_reduced_input")
+        return lambda d: host_array_step(spark, staged, path, d)
+
+    run_daily(spark, day_range(JAN_START, JAN_END), make_step, f"{path}_progress")
     return read_written(spark, path, HOSTS_REDUCED)
 
 

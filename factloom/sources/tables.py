@@ -98,6 +98,19 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
+    """Read one partition ``{path}/{column}={value}`` of a written table.
+
+    Only that folder is listed, so a step that reads yesterday's partition
+    costs the same however many partitions the table has accumulated. A
+    missing partition reads as no rows.
+    """
+    part = f"{path.rstrip('/')}/{column}={value}"
+    if not table_exists(spark, part):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(part).select(*schema.fieldNames())
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Rebuild: replace the whole table at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -49,7 +49,7 @@ def test_daily_steps_equal_backfill_and_resume(spark, scratch):
     backfill = cumulative.cumulate_range(activity.user_days(ev, jan(1), jan(4)), "user_id", jan(1), jan(4))
     assert stepped == snapshot_map(backfill)
     # Re-running one day replaces its partition with the same rows.
-    activity.user_step(spark, ev, path, jan(3))
+    activity.user_step(spark, activity.user_days(ev, jan(3), jan(3)), path, jan(3))
     assert snapshot_map(read_written(spark, path, USERS_CUMULATED)) == stepped
 
 

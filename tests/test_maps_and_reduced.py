@@ -106,12 +106,13 @@ def test_reduce_steps_equal_backfill_across_month_end(spark, scratch):
     path = f"{scratch}/arrays"
     days = [jan(30), jan(31), dt.date(2023, 2, 1)]
     ev = ev.unionByName(web_events(spark, [hit(3, 31), hit(3, 1, month=2)]))
+    hits = reduced.user_daily_hits(ev)
     for d in [jan(d) for d in range(1, 30)]:
-        reduced_jobs.user_array_step(spark, ev, path, d)
+        reduced_jobs.user_array_step(spark, hits, path, d)
     for d in days:
-        reduced_jobs.user_array_step(spark, ev, path, d)
+        reduced_jobs.user_array_step(spark, hits, path, d)
     # A repeated day changes nothing and lengthens nothing.
-    reduced_jobs.user_array_step(spark, ev, path, jan(31))
+    reduced_jobs.user_array_step(spark, hits, path, jan(31))
     stepped = arrays(read_written(spark, path, ARRAY_METRICS))
     backfill = arrays(reduced_jobs.build_user_arrays(ev, jan(1), dt.date(2023, 2, 1)))
     assert stepped == backfill
