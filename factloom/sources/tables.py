@@ -170,13 +170,26 @@ def upsert(
             old = old.join(batch.select(*partition_by).distinct(), partition_by, "left_semi")
         both = old.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
         newest = Window.partitionBy(*key).orderBy(F.col("_new").desc())
-        merged = both.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+        merged = clustered(both, partition_by, key)
+        merged = merged.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
         merged = merged.drop("_rank", "_new")
     else:
-        merged = batch
+        merged = clustered(batch, partition_by, key)
     replace_partitions(merged, path, partition_by)
 
 
+def clustered(df: DataFrame, partition_by: list[str], key: list[str]) -> DataFrame:
+    """Range-partition rows on the partition columns, then the rest of the key.
+
+    Each task then holds a contiguous run of keys within one or two table
+    partitions, so it writes a few files rather than one per partition, and a
+    large partition still spreads over several tasks. A keyed merge over the
+    result needs no further shuffle: every key lies within one range.
+    """
+    order = [*partition_by, *[c for c in key if c not in partition_by]]
+    return df.repartitionByRange(*[F.col(c) for c in order])
+
+
 def bucket_column(key_cols: list[str], buckets: int) -> F.Column:
     """A stable hash bucket of the key, used to partition keyed tables that have
     no natural partition column so that upserts rewrite only touched buckets."""
