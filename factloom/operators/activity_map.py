@@ -36,6 +36,43 @@ def user_browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def device_browser_conflicts(events: DataFrame, devices: DataFrame) -> DataFrame:
+    """Devices listed with two or more distinct non-null browsers, and what they inflate.
+
+    ``user_browser_activity`` joins each (user, device, day) to every distinct
+    listing row of its device, so a device with ``num_listings`` rows counts
+    each of its device-days that many times, under each listed browser. Per
+    such device: its browsers (ascending), listings, distinct users and
+    device-days, and ``extra_matches`` = device-days * (listings - 1).
+    The listing side is aggregated to one row per device before the join, and
+    the hit side is reduced to distinct triples, so no device's rows meet in
+    one task unreduced.
+    """
+    listing = devices.distinct().groupBy("device_id").agg(
+        F.array_sort(F.collect_set("browser_type")).alias("browser_types"),
+        F.count(F.lit(1)).alias("num_listings"),
+    )
+    conflicting = listing.where(F.size("browser_types") >= 2)
+    device_days = (
+        events.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+        .select("user_id", "device_id", event_day("event_time").alias("event_date"))
+        .distinct()
+        .join(conflicting.select("device_id"), "device_id", "left_semi")
+    )
+    usage = device_days.groupBy("device_id").agg(
+        F.count_distinct("user_id").alias("num_users"),
+        F.count(F.lit(1)).alias("num_device_days"),
+    )
+    return conflicting.join(usage, "device_id", "left").select(
+        "device_id",
+        "browser_types",
+        "num_listings",
+        F.coalesce("num_users", F.lit(0)).alias("num_users"),
+        F.coalesce("num_device_days", F.lit(0)).alias("num_device_days"),
+        (F.coalesce("num_device_days", F.lit(0)) * (F.col("num_listings") - 1)).alias("extra_matches"),
+    )
+
+
 def user_activity_map(browser_activity: DataFrame) -> DataFrame:
     """One row per user: ``activity`` maps each non-null browser to its ascending dates.
 

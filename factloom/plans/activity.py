@@ -378,3 +378,40 @@ SELECT user_id, lpad(bin(bits), 32, '0') AS mask_bits, CAST(n AS INTEGER) AS bit
        last_day = DATE '2023-01-31' AS daily_active
 FROM m
 """
+
+
+def host_activity_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, the 32-bit mask of the 31 days up to 2023-01-31 and its daily,
+    weekly and monthly flags; most active first.
+
+    The user mask job applied to host snapshots: the 2023-01-31 host snapshot
+    (hits with a user and a host) folded into bits, leftmost the as-of day.
+    """
+    return host_activity_flags(web_events(spark, data_dir))
+
+
+def host_activity_flags(events: DataFrame) -> DataFrame:
+    snap = cumulative.snapshot_as_of(host_days(events), "host", JAN_START, JAN_END)
+    mask = bitmask.activity_mask(snap, "host", JAN_END, days=31, anchor="today")
+    return bitmask.activity_flags(mask).select(
+        "host", "mask_bits", "bits_set", "monthly_active", "weekly_active", "daily_active"
+    )
+
+
+HOST_ACTIVITY_MASK_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT host, CAST(event_time AS DATE) AS d
+  FROM web_events
+  WHERE user_id IS NOT NULL AND host IS NOT NULL
+    AND event_time >= TIMESTAMP '2023-01-01' AND event_time < TIMESTAMP '2023-02-01'
+),
+m AS (
+  SELECT host, bit_or(CAST(pow(2, 31 - (DATE '2023-01-31' - d)) AS BIGINT)) AS bits, count(*) AS n,
+         max(d) AS last_day
+  FROM pairs GROUP BY host
+)
+SELECT host, lpad(bin(bits), 32, '0') AS mask_bits, CAST(n AS INTEGER) AS bits_set,
+       n > 0 AS monthly_active, last_day >= DATE '2023-01-25' AS weekly_active,
+       last_day = DATE '2023-01-31' AS daily_active
+FROM m
+"""

@@ -38,6 +38,35 @@ uba AS (
 USER_BROWSER_ACTIVITY_SQL = _BROWSER_ACTIVITY + "SELECT * FROM uba"
 
 
+def device_browser_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices listed with two or more browsers, with the users and device-days
+    whose matches ``user_browser_activity`` counts more than once."""
+    return activity_map.device_browser_conflicts(web_events(spark, data_dir), table(spark, data_dir, "devices"))
+
+
+DEVICE_BROWSER_CONFLICTS_SQL = """
+WITH dev AS (SELECT DISTINCT * FROM devices),
+listing AS (
+  SELECT device_id, list(DISTINCT browser_type ORDER BY browser_type) FILTER (WHERE browser_type IS NOT NULL) AS browser_types,
+         count(*) AS num_listings, count(DISTINCT browser_type) AS num_browsers
+  FROM dev GROUP BY device_id
+),
+c AS (SELECT * FROM listing WHERE num_browsers >= 2),
+dd AS (
+  SELECT DISTINCT user_id, device_id, CAST(event_time AS DATE) AS event_date
+  FROM web_events WHERE user_id IS NOT NULL AND device_id IS NOT NULL
+),
+u AS (
+  SELECT device_id, count(DISTINCT user_id) AS num_users, count(*) AS num_device_days
+  FROM dd WHERE device_id IN (SELECT device_id FROM c) GROUP BY device_id
+)
+SELECT c.device_id, c.browser_types, c.num_listings,
+       coalesce(u.num_users, 0) AS num_users, coalesce(u.num_device_days, 0) AS num_device_days,
+       coalesce(u.num_device_days, 0) * (c.num_listings - 1) AS extra_matches
+FROM c LEFT JOIN u ON c.device_id = u.device_id
+"""
+
+
 def write_user_maps(spark: SparkSession, maps: DataFrame, path: str, buckets: int = USER_BUCKETS) -> DataFrame:
     """Upsert user maps into the keyed table at ``path``: a user's whole map is
     replaced, not merged; a user repeated within the batch is an error."""

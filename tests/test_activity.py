@@ -111,6 +111,21 @@ def test_flags_sorted_most_active_first(spark):
     assert not by_user[3].weekly_active and by_user[3].monthly_active
 
 
+def test_host_mask_counts_hits_with_a_user_and_a_host(spark):
+    rows = [
+        hit(1, 31, host="a.example"), hit(2, 25, host="a.example"), hit(1, 31, host="a.example"),
+        hit(3, 1, host="b.example"),
+        hit(None, 31, host="c.example"), hit(4, 31, host=None), hit(5, 2, host="d.example", month=2),
+    ]
+    out = {r.host: r for r in activity.host_activity_flags(web_events(spark, rows)).collect()}
+    assert set(out) == {"a.example", "b.example"}
+    a, b = out["a.example"], out["b.example"]
+    assert a.mask_bits == "1000001" + "0" * 25 and a.bits_set == 2
+    assert a.daily_active and a.weekly_active and a.monthly_active
+    assert b.mask_bits == "0" * 30 + "10" and b.bits_set == 1
+    assert b.monthly_active and not b.weekly_active and not b.daily_active
+
+
 def test_calendar_and_bit_values(spark):
     ev = web_events(spark, [hit(1, 31), hit(1, 1)])
     snap = cumulative.snapshot_as_of(activity.user_days(ev), "user_id", jan(1), jan(31))

@@ -42,6 +42,28 @@ def test_browser_activity_counts_device_days(spark):
     assert (Decimal(5), None) in out
 
 
+def test_device_browser_conflicts_count_inflated_matches(spark):
+    devs = devices(spark, [
+        (1, "Chrome"), (1, "Firefox"), (1, "Firefox"),
+        (2, "Chrome"), (2, None),
+        (3, "Safari"), (3, "Safari"),
+        (4, "Edge"), (4, "Opera"),
+    ])
+    ev = web_events(spark, [
+        hit(1, 1, device=1), hit(1, 1, device=1), hit(1, 2, device=1), hit(2, 2, device=1),
+        hit(None, 3, device=1), hit(3, 1, device=2), hit(3, 1, device=None),
+    ])
+    out = {int(r.device_id): r for r in activity_map.device_browser_conflicts(ev, devs).collect()}
+    assert set(out) == {1, 4}
+    one = out[1]
+    assert one.browser_types == ["Chrome", "Firefox"] and one.num_listings == 2
+    assert (one.num_users, one.num_device_days, one.extra_matches) == (2, 3, 3)
+    # The inflation equals what the browser join counts beyond one match per device-day.
+    joined = activity_map.user_browser_activity(ev.where(F.col("device_id") == 1), devs)
+    assert sum(r.num_events for r in joined.collect()) - one.num_device_days == one.extra_matches
+    assert (out[4].num_users, out[4].num_device_days, out[4].extra_matches) == (0, 0, 0)
+
+
 def test_activity_map_round_trip_and_int_dates(spark):
     ev, devs = map_inputs(spark)
     uba = activity_map.user_browser_activity(ev, devs)

@@ -25,6 +25,8 @@ SET_BASED = [
     (activity.activity_mask, activity.ACTIVITY_MASK_SQL),
     (activity.activity_mask_yesterday, activity.ACTIVITY_MASK_YESTERDAY_SQL),
     (activity.active_user_flags, activity.ACTIVE_USER_FLAGS_SQL),
+    (activity.host_activity_mask, activity.HOST_ACTIVITY_MASK_SQL),
+    (maps.device_browser_conflicts, maps.DEVICE_BROWSER_CONFLICTS_SQL),
     (engagement.daily_active_totals, engagement.DAILY_ACTIVE_TOTALS_SQL),
     (engagement.user_retention, engagement.USER_RETENTION_SQL),
     (engagement.user_churn, engagement.USER_CHURN_SQL),
