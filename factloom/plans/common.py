@@ -76,7 +76,7 @@ def run_daily(
     step = make_step(todo)
     for d in todo:
         step(d)
-        spark.createDataFrame([(d,)], PROGRESS).write.mode("append").parquet(progress_path)
+        spark.range(1).select(F.lit(d).alias("step_day")).write.mode("append").parquet(progress_path)
     return todo
 
 
