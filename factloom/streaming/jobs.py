@@ -14,6 +14,10 @@ batch replayed after a failure leaves the same tables:
 
 Late rows are handled by restating every snapshot from the earliest day a
 batch touches, using the snapshot of the day before as state.
+
+Each handler reduces its micro-batch first and persists that reduced form for
+the batch's few actions (its distinct days, then the merge), so the batch's
+files are read once; a lost executor recomputes it from the files.
 """
 
 from __future__ import annotations
@@ -96,7 +100,14 @@ def users_cumulated_handler(spark: SparkSession, root: str, start: dt.date = SPA
             batch.where(F.col("user_id").isNotNull() & ts_in_days("event_time", start, end))
             .select("user_id", event_day("event_time").alias("date_active"))
             .distinct()
+            .persist()
         )
+        try:
+            _merge_pairs(new)
+        finally:
+            new.unpersist()
+
+    def _merge_pairs(new: DataFrame) -> None:
         days = _dates(new, "date_active")
         if not days:
             return
@@ -164,7 +175,14 @@ def host_daily_metrics_handler(spark: SparkSession, root: str):
             batch.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull() & F.col("host").isNotNull())
             .withColumn("event_date", event_day("event_time"))
             .distinct()
+            .persist()
         )
+        try:
+            _merge_events(clean)
+        finally:
+            clean.unpersist()
+
+    def _merge_events(clean: DataFrame) -> None:
         days = _dates(clean, "event_date")
         if not days:
             return
@@ -204,7 +222,13 @@ def user_array_metrics_handler(spark: SparkSession, root: str, start: dt.date =
         hits = reduced.user_daily_hits(batch.where(ts_in_days("event_time", start, end)))
         part = hits.withColumn("month_start", month_start("event_date")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
-        )
+        ).persist()
+        try:
+            _merge_part(part)
+        finally:
+            part.unpersist()
+
+    def _merge_part(part: DataFrame) -> None:
         months = _dates(part, "month_start")
         if not months:
             return
@@ -243,7 +267,13 @@ def user_devices_handler(spark: SparkSession, root: str, devices: DataFrame):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_maps = activity_map.user_activity_map(activity_map.user_browser_activity(batch, devices))
-        new_maps = new_maps.withColumn("user_bucket", bucket_column(["user_id"], MAP_BUCKETS))
+        new_maps = new_maps.withColumn("user_bucket", bucket_column(["user_id"], MAP_BUCKETS)).persist()
+        try:
+            _merge_maps(new_maps)
+        finally:
+            new_maps.unpersist()
+
+    def _merge_maps(new_maps: DataFrame) -> None:
         buckets = [r[0] for r in new_maps.select("user_bucket").distinct().collect()]
         if not buckets:
             return
