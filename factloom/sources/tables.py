@@ -155,6 +155,7 @@ def upsert(
     if missing:
         raise ValueError(f"partition columns {missing} must be part of the key {key}")
     batch = batch.select(*schema.fieldNames())
+    single = partitions is not None and len(partitions) == 1
     if check_batch_key:
         batch = materialize(spark, batch)
         assert_key(batch, key, "upsert batch")
@@ -170,11 +171,13 @@ def upsert(
             old = old.join(batch.select(*partition_by).distinct(), partition_by, "left_semi")
         both = old.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
         newest = Window.partitionBy(*key).orderBy(F.col("_new").desc())
-        merged = clustered(both, partition_by, key)
+        # Rows of a single known partition land in one folder whatever the
+        # shuffle, so only multi-partition merges are range-clustered.
+        merged = both if single else clustered(both, partition_by, key)
         merged = merged.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
         merged = merged.drop("_rank", "_new")
     else:
-        merged = clustered(batch, partition_by, key)
+        merged = batch if single else clustered(batch, partition_by, key)
     replace_partitions(merged, path, partition_by)
 
 
