@@ -30,7 +30,8 @@ COVER = [0, 1, 4, 14, 16]  # every number below 21 is a difference of two of the
 ANCHOR = PASSAGE - PERIOD + 1
 
 _DEALT = "task int, codes binary, docs binary, places binary, sure_docs binary, sure_places binary"
-_FOUND = "doc long, places binary"
+_FOUND = "task int, docs binary, places binary"
+_GATHERED = "doc long, places binary"
 
 
 def _split(values: np.ndarray, task: np.ndarray, tasks: int) -> pa.Array:
@@ -64,45 +65,56 @@ def _deal(codes: np.ndarray, docs: np.ndarray, places: np.ndarray, tasks: int) -
     return batch.filter(pa.array((np.bincount(task, minlength=tasks) + np.bincount(sure_task, minlength=tasks)) > 0))
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of what one task was dealt, the places whose code came more than once: a row for each document."""
-    parts = {k: [] for k in ("codes", "docs", "places", "sure_docs", "sure_places")}
+def _arrays(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[np.ndarray]:
+    """The arrays that are packed in the rows of some columns, each column joined to one."""
+    parts: dict[str, list[bytes]] = {k: [] for k in kinds}
     for batch in batches:
         for k, own in parts.items():
             own += [x.as_py() for x in batch.column(k)]
+    return (np.frombuffer(b"".join(parts.pop(k)), dtype=kind) for k, kind in kinds.items())
+
+
+def _repeated(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """Of what one task was dealt, the places whose code came more than once, packed by the task that gathers them."""
     kinds = {"codes": np.uint64, "docs": np.int64, "places": np.int32, "sure_docs": np.int64, "sure_places": np.int32}
-    got = {k: np.frombuffer(b"".join(parts.pop(k)), dtype=kind) for k, kind in kinds.items()}
-    order = np.argsort(got["codes"], kind="stable")
-    codes, places = got["codes"][order], got["places"][order]
+    codes, docs, places, sure_docs, sure_places = _arrays(batches, kinds)
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
     same = np.zeros(len(codes) + 1, dtype=bool)
     same[1:-1] = codes[1:] == codes[:-1]
-    found = order[(same[1:] | same[:-1]) & (places >= 0)]
-    docs = np.concatenate([got["docs"][found], got["sure_docs"]])
-    places = np.concatenate([got["places"][found], got["sure_places"]])
-    if len(docs):
-        order = np.lexsort((places, docs))
-        docs, places = docs[order], places[order]
-        each, begin = np.unique(docs, return_index=True)
-        which = np.repeat(np.arange(len(each)), np.diff(np.append(begin, len(docs))))
-        yield pa.RecordBatch.from_arrays([pa.array(each), _split(places, which, len(each))], names=["doc", "places"])
+    found = order[(same[1:] | same[:-1]) & (places[order] >= 0)]
+    docs, places = np.concatenate([docs[found], sure_docs]), np.concatenate([places[found], sure_places])
+    task = docs % tasks
+    by = np.lexsort((places, docs, task))
+    columns = [pa.array(np.arange(tasks, dtype=np.int32)), *(_split(x[by], task[by], tasks) for x in (docs, places))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["task", "docs", "places"])
+    yield batch.filter(pa.array(np.bincount(task, minlength=tasks) > 0))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document, with its places in order."""
+    docs, places = _arrays(batches, {"docs": np.int64, "places": np.int32})
+    by = np.lexsort((places, docs))
+    each, which = np.unique(docs[by], return_inverse=True)
+    yield pa.RecordBatch.from_arrays([pa.array(each), _split(places[by], which, len(each))], names=["doc", "places"])
 
 
 def _places(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     """The places listed in a batch's rows, counted from the batch's first word."""
-    rows = [np.frombuffer(b"".join(x or ()), dtype=np.int32) for x in batch.column("places").to_pylist()]
+    rows = [np.frombuffer(x or b"", dtype=np.int32) for x in batch.column("places").to_pylist()]
     return np.concatenate([np.zeros(0, np.int64), *(own + begin for own, begin in zip(rows, words.first.tolist()))])
 
 
 def _matches(dealt: DataFrame, tasks: int) -> DataFrame:
     """Compare what was dealt: per document, the places that repeat."""
-    found = dealt.repartitionById(tasks, F.col("task")).mapInArrow(_repeated, _FOUND)
-    return found.groupBy("doc").agg(F.collect_list("places").alias("places"))
+    found = dealt.repartitionById(tasks, F.col("task")).mapInArrow(lambda batches: _repeated(batches, tasks), _FOUND)
+    return found.repartitionById(tasks, F.col("task")).mapInArrow(_gathered, _GATHERED)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with its columns, ``doc`` and ``places``: where its repeated passages start.
 
-    ``places`` is null without any, else a list of packed 32-bit numbers of words.
+    ``places`` is null without any, else the packed 32-bit numbers of their first words.
     """
     tasks = shuffle_partitions(spark)
     docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
