@@ -178,7 +178,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs = saved(spark, near.distinct(), "pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.withColumnRenamed("doc_id", "node").join(asked, "node").dropDuplicates(["node"])
+    # The list grows with the documents, so the plan does not depend on whether it happens to be small.
+    texts = docs.withColumnRenamed("doc_id", "node").join(asked.hint("merge"), "node").dropDuplicates(["node"])
     sets = texts.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
     first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
     links = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
