@@ -132,15 +132,18 @@ def count_words(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.nda
     return words, np.array([[seen[0][w], seen[1][w]] for w in words], dtype=float).reshape(-1, 2)
 
 
-def fit_machine(rows: np.ndarray, signs: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton's method; the last weight is the constant."""
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
+def fit_machine(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss, by Newton's method.
+
+    Row i stands for ``counts[i, 0]`` examples of label 0 and ``counts[i, 1]`` of label 1.
+    """
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
-        inside = signs * (rows @ weights) < 1
-        own = rows[inside] * cost[inside, None]
-        new = np.linalg.solve(own.T @ rows[inside] + RIDGE * np.eye(len(weights)), own.T @ signs[inside])
-        if np.allclose(new, weights, atol=1e-6):
+        score = rows @ weights.astype(np.float32)
+        harmless, toxic = counts[:, 0] * (score > -1), counts[:, 1] * (score < 1)
+        square = rows.T @ (rows * (harmless + toxic)[:, None].astype(np.float32))
+        new = np.linalg.solve(square.astype(float) + RIDGE * np.eye(len(weights)), (toxic - harmless) @ rows)
+        if np.allclose(new, weights, atol=1e-5):
             break
         weights = new
     return weights
@@ -167,7 +170,8 @@ def learn_from(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS)
     marks = np.union1d(ranked[: landmarks // 2], ranked[-(landmarks // 2) :])  # the most typical words of either label
     learned = np.union1d(np.flatnonzero(counts.sum(axis=1) >= LEAST_DOCUMENTS), marks)
     weights[:] = _fit_weights([words[k] for k in marks], [words[k] for k in learned], counts[learned])
-    rows = model.evidence(read_letters(pa.array(texts, pa.string())))
+    blocks = (read_letters(pa.array(texts[k : k + 100], pa.string())) for k in range(0, len(texts), 100))
+    rows = np.concatenate([model.evidence(block) for block in blocks])
     for _ in range(25):  # logistic regression from the scores of the worst words to the label
         chance = 1 / (1 + np.exp(-np.clip(rows @ model.line, -30, 30)))
         slope = rows.T @ (labels - chance) - 0.1 * model.line
@@ -179,7 +183,7 @@ def _fit_weights(landmarks: list[str], words: list[str], counts: np.ndarray) ->
     """The weight of each letter group, from how often words are in documents with label 0 and 1."""
     marks, mark = word_groups(landmarks)
     used = np.unique(np.concatenate([places for places, _ in letter_groups(marks.letters)]))
-    column = np.full(1 << TABLE_BITS, len(used))
+    column = np.full(1 << TABLE_BITS, len(used), dtype=np.int32)
     column[used] = np.arange(len(used))
     shape = np.zeros((len(used) + 1, len(landmarks)), dtype=np.float32)
     for places, weight in letter_groups(marks.letters):
@@ -189,8 +193,8 @@ def _fit_weights(landmarks: list[str], words: list[str], counts: np.ndarray) ->
     values, vectors = np.linalg.eigh((shape.T @ shape).astype(float))
     strong = values > 1e-4 * values.max()
     shape = shape @ (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)  # letter groups to Nyström features
-    rows = np.concatenate([_features(words[k : k + 2000], column, shape) for k in range(0, len(words), 2000)]).astype(float)
-    machine = fit_machine(np.concatenate([rows, rows]), np.repeat([-1.0, 1.0], len(words)), counts.T.ravel())
+    rows = np.concatenate([_features(words[k : k + 500], column, shape) for k in range(0, len(words), 500)])
+    machine = fit_machine(np.column_stack([rows, np.ones(len(rows), dtype=np.float32)]), counts)
     weights = np.zeros(1 << TABLE_BITS, dtype=np.float32)
     weights[used] = shape[:-1] @ machine[:-1].astype(np.float32)
     return weights
