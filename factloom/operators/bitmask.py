@@ -80,4 +80,4 @@ def activity_flags(mask: DataFrame) -> DataFrame:
         (bits != 0).alias("monthly_active"),
         (bits.bitwiseAND(F.lit(WEEKLY_BITS)) != 0).alias("weekly_active"),
         (bits.bitwiseAND(F.lit(DAILY_BIT)) != 0).alias("daily_active"),
-    ).orderBy(F.col("bits_set").desc())
+    ).orderBy(F.col("bits_set").desc(), mask.columns[0])  # the key splits rows with the same count over tasks

@@ -146,11 +146,43 @@ def user_retention(activity: DataFrame, end: DateLike, max_offset: int = 30) ->
     )
 
 
-def estimated_distinct(df: DataFrame, by: list, column: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``column`` per group.
+def estimated_distinct(df: DataFrame, by: list, column: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ``column`` per group.
 
-    Each map task keeps one fixed-size sketch per group and only sketches are
-    shuffled, so even a group holding a large share of all rows costs one
-    sketch per task. ``rsd`` is the relative standard deviation.
+    Each map task keeps one sketch per group and only sketches are shuffled, so
+    even a group holding a large share of all rows costs one sketch per task. A
+    sketch grows with its group's values up to ``2**lg_k`` registers; the
+    relative standard deviation is about ``1 / sqrt(2**lg_k)``.
     """
-    return df.groupBy(*by).agg(F.approx_count_distinct(column, rsd).cast("double").alias("estimated_users"))
+    sketch = F.hll_sketch_agg(F.col(column).cast("string"), F.lit(lg_k))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_users"))
+
+
+def growth_accounting(spark: SparkSession, pairs: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Per day of ``[start, end]``, every user seen so far as new, retained, resurrected, churned or dormant.
+
+    ``pairs`` holds (user_id, date_active) rows from ``start`` on; repeats count
+    once. Each active day is compared with the user's day before it, then only
+    one row per day is left to sum up.
+    """
+    earlier = F.lag("date_active").over(Window.partitionBy("user_id").orderBy("date_active"))
+    days = pairs.select("user_id", "date_active").distinct().withColumn("earlier", earlier)
+    daily = days.groupBy(F.col("date_active").alias("snapshot_date")).agg(
+        F.count("*").alias("active"),
+        F.count_if(F.col("earlier").isNull()).alias("new_users"),
+        F.count_if(F.date_diff("date_active", "earlier") == 1).alias("retained_users"),
+    )
+    calendar = spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias("snapshot_date"))
+    counts = calendar.join(daily, "snapshot_date", "left").na.fill(0)
+    by_day = Window.orderBy("snapshot_date")  # one row per calendar day
+    yesterday = F.coalesce(F.lag("active").over(by_day), F.lit(0))
+    counts = counts.withColumns({"yesterday": yesterday, "seen": F.sum("new_users").over(by_day)})
+    churned = F.col("yesterday") - F.col("retained_users")
+    return counts.select(
+        "snapshot_date",
+        "new_users",
+        "retained_users",
+        (F.col("active") - F.col("new_users") - F.col("retained_users")).alias("resurrected_users"),
+        churned.alias("churned_users"),
+        (F.col("seen") - F.col("active") - churned).alias("dormant_users"),
+    )

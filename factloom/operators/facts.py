@@ -8,7 +8,7 @@ measured size is under the broadcast threshold, and sort-merges otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import contains_code, minutes_played
@@ -101,4 +101,41 @@ def player_absence(facts: DataFrame, integer_ratio: bool = False) -> DataFrame:
         share = (F.col("num_games_missed") / F.col("num_games")).cast("bigint").cast("float")
     else:
         share = (F.col("num_games_missed") / F.col("num_games")).cast("float")
-    return agg.withColumn("pct_games_missed", share).orderBy(F.col("pct_games_missed").desc())
+    return agg.withColumn("pct_games_missed", share).orderBy(F.col("pct_games_missed").desc(), "player_name")
+
+
+def team_season_records(games: DataFrame) -> DataFrame:
+    """Per season and team: decided games, wins, losses, points and the longest run of wins.
+
+    Copies of a game count once, and games without a winner don't count. A run
+    of wins is the wins between two losses in order of date, then game id.
+    """
+    decided = games.where(F.col("home_team_wins").isNotNull()).dropDuplicates(["game_id"])
+
+    def side(own: str, other: str, at_home: bool) -> Column:
+        won = (F.col("home_team_wins") == 1) if at_home else (F.col("home_team_wins") != 1)
+        return F.struct(
+            F.col(f"team_id_{own}").alias("team_id"), won.alias("won"), F.lit(at_home).alias("at_home"),
+            F.col(f"pts_{own}").alias("own"), F.col(f"pts_{other}").alias("other"),
+        )
+
+    sides = F.array(side("home", "away", True), side("away", "home", False))
+    played = decided.select("season", "game_id", "game_date_est", F.inline(sides))
+    so_far = Window.partitionBy("season", "team_id").orderBy("game_date_est", "game_id")
+    played = played.withColumn("lost_before", F.count_if(~F.col("won")).over(so_far))
+    runs = played.groupBy("season", "team_id", "lost_before").agg(
+        F.count("*").alias("games"),
+        F.count_if("won").alias("wins"),
+        F.count_if(F.col("won") & F.col("at_home")).alias("home_wins"),
+        F.sum("own").alias("own"),
+        F.sum("other").alias("other"),
+    )
+    return runs.groupBy("season", "team_id").agg(
+        F.sum("games").alias("num_games"),
+        F.sum("wins").alias("wins"),
+        (F.sum("games") - F.sum("wins")).alias("losses"),
+        F.sum("home_wins").alias("home_wins"),
+        F.sum("own").alias("points_for"),
+        F.sum("other").alias("points_against"),
+        F.max("wins").alias("longest_win_streak"),
+    )

@@ -196,7 +196,7 @@ def max_points_per_player(matched: DataFrame) -> DataFrame:
     return (
         matched.groupBy(name.alias("player_name"))
         .agg(F.max(pts).alias("max_points"))
-        .orderBy(F.col("max_points").desc_nulls_first())
+        .orderBy(F.col("max_points").desc_nulls_first(), "player_name")
     )
 
 

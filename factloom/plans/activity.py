@@ -17,7 +17,7 @@ from ..functions.columns import as_date, day_range, ts_in_days
 from ..operators import bitmask, cumulative
 from ..sources.checks import assert_key
 from ..sources.schemas import HOSTS_CUMULATED, USERS_CUMULATED
-from ..sources.tables import materialize, new_table_root, read_partition, read_written, replace_partitions, upsert
+from ..sources.tables import materialize, new_table_root, read_partition, read_written, replace_days, replace_partitions, table_exists, upsert
 from .common import JAN_END, JAN_START, run_daily, stage_by_day, web_events
 
 SNAPSHOT_KEY = ["user_id", "snapshot_date"]
@@ -54,19 +54,21 @@ def build_users_cumulated(
 
     The key is checked before writing; only the range's partitions are replaced.
     """
-    # The per-user date sets are computed once: the key check and the write
-    # both fan them out, which costs no further shuffle.
+    # One date set for each user gives one snapshot for each user and day, so the sets' key is what to check.
     sets = materialize(spark, cumulative.range_date_sets(user_days(events, start, end), "user_id", start, end))
+    assert_key(sets, ["user_id"], "users_cumulated")
     snaps = cumulative.snapshots_from_sets(sets, "user_id", start, end).select(*USERS_CUMULATED.fieldNames())
-    assert_key(snaps, SNAPSHOT_KEY, "users_cumulated")
-    replace_partitions(snaps, path, ["snapshot_date"])
+    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    replace_days(snaps, path, "snapshot_date", days)
     return read_written(spark, path, USERS_CUMULATED)
 
 
-def users_cumulated(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Daily cumulative user snapshots for January 2023, newest date first."""
+def users_cumulated(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Daily cumulative user snapshots for a range of days (January 2023 by default), newest date first."""
     root = table_root or new_table_root(spark, "users_cumulated")
-    return build_users_cumulated(spark, web_events(spark, data_dir), f"{root}/users_cumulated")
+    return build_users_cumulated(spark, web_events(spark, data_dir), f"{root}/users_cumulated", start, end)
 
 
 _PAIRS_JAN = """
@@ -105,7 +107,7 @@ def user_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -
     previous = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", day - dt.timedelta(days=1))
     today = active.where(F.col("date_active") == F.lit(day)).select("user_id")
     snap = cumulative.cumulate_step(previous, today, "user_id", day).select(*USERS_CUMULATED.fieldNames())
-    replace_partitions(snap, path, ["snapshot_date"])
+    replace_days(snap, path, "snapshot_date", [day])
 
 
 def run_user_steps(spark: SparkSession, events: DataFrame, path: str, start: dt.date, end: dt.date) -> list[dt.date]:
@@ -241,8 +243,7 @@ SNAPSHOT_COUNTS_SQL = _PAIRS_JAN + "SELECT user_id, count(*) AS num_snapshots FR
 
 def explode_active_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2023-01-31 user snapshot's date lists as one row per user and active date."""
-    snaps = users_cumulated(spark, data_dir).where(F.col("snapshot_date") == F.lit(JAN_END))
-    return cumulative.explode_active_dates(snaps, "user_id")
+    return cumulative.explode_active_dates(january_snapshot(web_events(spark, data_dir)), "user_id")
 
 
 EXPLODE_ACTIVE_DATES_SQL = DAILY_ACTIVE_USERS_SQL
@@ -415,3 +416,49 @@ SELECT host, lpad(bin(bits), 32, '0') AS mask_bits, CAST(n AS INTEGER) AS bits_s
        last_day = DATE '2023-01-31' AS daily_active
 FROM m
 """
+
+
+def roll_over_user_activity(
+    spark: SparkSession,
+    data_dir: str,
+    table_root: str | None = None,
+    start: dt.date = dt.date(2023, 2, 1),
+    end: dt.date = dt.date(2023, 2, 28),
+) -> DataFrame:
+    """Carry the stored user snapshots on from ``start`` to ``end``, then report who was active
+    on that day, in its last week and in its last 31 days; most active first.
+
+    The snapshot of the day before ``start`` is the state; if ``table_root``
+    has none, the days before are built first. Earlier snapshots stay as they are.
+    """
+    events = web_events(spark, data_dir)
+    path = f"{table_root or new_table_root(spark, 'rolled_over')}/users_cumulated"
+    before = start - dt.timedelta(days=1)
+    if not table_exists(spark, f"{path}/snapshot_date={before}"):
+        build_users_cumulated(spark, events, path, JAN_START, before)
+    state = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", before)
+    snaps = cumulative.restate_snapshots(state, user_days(events, start, end), "user_id", start, end)
+    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    replace_days(materialize(spark, snaps.select(*USERS_CUMULATED.fieldNames())), path, "snapshot_date", days)
+    last = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", end)
+    return bitmask.activity_flags(bitmask.activity_mask(last, "user_id", end)).select(
+        "user_id", "mask_bits", "bits_set", "monthly_active", "weekly_active", "daily_active"
+    )
+
+
+ROLL_OVER_USER_ACTIVITY_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d
+  FROM web_events
+  WHERE user_id IS NOT NULL
+    AND event_time >= TIMESTAMP '2023-01-01' AND event_time < TIMESTAMP '2023-03-01'
+),
+m AS (
+  SELECT user_id, count(*) FILTER (d >= DATE '2023-01-29') AS n, max(d) AS last_day,
+         coalesce(sum(CAST(pow(2, 31 - (DATE '2023-02-28' - d)) AS BIGINT)) FILTER (d >= DATE '2023-01-29'), 0) AS bits
+  FROM pairs GROUP BY user_id
+)
+SELECT user_id, lpad(bin(CAST(bits AS BIGINT)), 32, '0') AS mask_bits, CAST(n AS INTEGER) AS bits_set,
+       n > 0 AS monthly_active, last_day >= DATE '2023-02-22' AS weekly_active, last_day = DATE '2023-02-28' AS daily_active
+FROM m
+"""

@@ -109,3 +109,27 @@ def approx_host_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:
         & ts_in_days("event_time", SPAN_START, SPAN_END)
     )
     return engagement.estimated_distinct(ev, ["host", month_start(event_day("event_time")).alias("month_start")], "user_id")
+
+
+def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the span, how many users are new, retained, resurrected, churned or dormant."""
+    return engagement.growth_accounting(spark, span_pairs(spark, data_dir), SPAN_START, SPAN_END)
+
+
+USER_GROWTH_ACCOUNTING_SQL = _SPAN_PAIRS + """
+, firsts AS (SELECT user_id, min(d) AS first_day FROM pairs GROUP BY user_id)
+, states AS (
+  SELECT days.day, f.first_day = days.day AS is_new, t.d IS NOT NULL AS today, y.d IS NOT NULL AS yesterday
+  FROM days JOIN firsts f ON f.first_day <= days.day
+  LEFT JOIN pairs t ON t.user_id = f.user_id AND t.d = days.day
+  LEFT JOIN pairs y ON y.user_id = f.user_id AND y.d = days.day - 1
+)
+SELECT days.day AS snapshot_date,
+       count(*) FILTER (is_new) AS new_users,
+       count(*) FILTER (today AND yesterday) AS retained_users,
+       count(*) FILTER (today AND NOT yesterday AND NOT is_new) AS resurrected_users,
+       count(*) FILTER (NOT today AND yesterday) AS churned_users,
+       count(*) FILTER (NOT today AND NOT yesterday) AS dormant_users
+FROM days LEFT JOIN states USING (day)
+GROUP BY days.day
+"""

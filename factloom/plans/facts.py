@@ -154,8 +154,7 @@ def fact_game_details(spark: SparkSession, data_dir: str, table_root: str | None
 
 def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys that repeat or hold a null, found before the fact table is written."""
-    rows = facts.fact_game_details(table(spark, data_dir, "game_details"), table(spark, data_dir, "games"))
-    return facts.fact_key_violations(rows)
+    return facts.fact_key_counts(table(spark, data_dir, "game_details"), table(spark, data_dir, "games"))
 
 
 FACT_KEY_VIOLATIONS_SQL = _FACT_ROWS_SQL + """
@@ -179,3 +178,29 @@ SELECT dim_player_name AS player_name, count(*) AS num_games,
 FROM facts GROUP BY dim_player_name
 """
 
+
+
+def team_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season table: each team's wins, losses, points for and against, and longest winning streak."""
+    return facts.team_season_records(table(spark, data_dir, "games"))
+
+
+TEAM_SEASON_RECORDS_SQL = """
+WITH decided AS (SELECT DISTINCT * FROM games WHERE home_team_wins IS NOT NULL),
+sides AS (
+  SELECT season, game_id, game_date_est, team_id_home AS team_id, home_team_wins = 1 AS won, true AS at_home, pts_home AS own, pts_away AS other
+  FROM decided
+  UNION ALL
+  SELECT season, game_id, game_date_est, team_id_away, home_team_wins <> 1, false, pts_away, pts_home FROM decided
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY season, team_id ORDER BY game_date_est, game_id)
+          - row_number() OVER (PARTITION BY season, team_id, won ORDER BY game_date_est, game_id) AS run
+  FROM sides
+),
+streaks AS (SELECT season, team_id, count(*) AS n FROM numbered WHERE won GROUP BY season, team_id, run)
+SELECT s.season, s.team_id, count(*) AS num_games, count(*) FILTER (won) AS wins, count(*) FILTER (NOT won) AS losses,
+       count(*) FILTER (won AND at_home) AS home_wins, CAST(sum(own) AS BIGINT) AS points_for, CAST(sum(other) AS BIGINT) AS points_against,
+       coalesce((SELECT max(n) FROM streaks k WHERE k.season = s.season AND k.team_id = s.team_id), 0) AS longest_win_streak
+FROM sides s GROUP BY s.season, s.team_id
+"""

@@ -208,7 +208,9 @@ FROM e JOIN v ON v.type = e.subject_type AND v.identifier = e.subject_identifier
 
 def max_points_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest single-game points per player name, from edge and vertex properties."""
-    return graph.max_points_per_player(edges_with_subject(spark, data_dir))
+    # Only player-to-game edges carry points; the far more numerous player pairs are not built.
+    players, scored = player_vertices(spark, data_dir), plays_in_edges(spark, data_dir)
+    return graph.max_points_per_player(graph.edges_with_subject(players, scored))
 
 
 MAX_POINTS_PER_PLAYER_SQL = _GRAPH + """

@@ -35,14 +35,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read the files ``{data_dir}/{name}*.parquet`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(RAW_TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Read the table ``{data_dir}/{name}.parquet`` as a stream, oldest file first.
+
+    The table is a folder that receives files, or a single file. No other file
+    of ``data_dir`` is read.
+    """
+    data_dir = data_dir.rstrip("/")
+    files = read_table(spark, data_dir, name).inputFiles()
+    stream = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return stream.parquet(f"{data_dir}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -129,6 +133,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def replace_days(df: DataFrame, path: str, column: str, days: list) -> None:
+    """Replace the partitions of ``days``, also those for which ``df`` has no rows: they become empty."""
+    replace_partitions(df, path, [column])
+    written = {row[0] for row in df.select(column).distinct().collect()}  # at most one for each day
+    for day in days:
+        part = f"{path.rstrip('/')}/{column}={day}"
+        if day not in written and table_exists(df.sparkSession, part):
+            df.drop(column).limit(0).write.mode("overwrite").parquet(part)
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,

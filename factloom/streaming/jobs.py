@@ -1,6 +1,6 @@
 """Structured Streaming versions of the daily jobs.
 
-Page hits are read as a file stream (one file per micro-batch, oldest first)
+Page hits are read as a file stream (some files per micro-batch, oldest first)
 and each micro-batch is merged into keyed Parquet tables with ``foreachBatch``.
 Stream progress lives in the query's checkpoint folder, so a stopped job
 resumes at the first unprocessed file. Every batch handler is idempotent, so a
@@ -64,12 +64,18 @@ HIT_PARTS = T.StructType(
 )
 MAPS_STORED = T.StructType([*USER_DEVICES_CUMULATED.fields, T.StructField("user_bucket", T.IntegerType())])
 MAP_BUCKETS = 16
+STREAM_FILES = 64  # files that one batch reads, where their order does not matter
 
 
-def run_stream(spark: SparkSession, source_dir: str, handler, checkpoint: str, name: str = "web_events") -> None:
-    """Consume every file available in ``source_dir`` through ``handler(batch, batch_id)``, then stop."""
+def run_stream(
+    spark: SparkSession, source_dir: str, handler, checkpoint: str, name: str = "web_events", files_per_batch: int = 1
+) -> None:
+    """Consume every file of the table that is not yet read through ``handler(batch, batch_id)``, then stop.
+
+    More files in a batch mean fewer rewrites of the state that they touch.
+    """
     query = (
-        read_stream(spark, source_dir, name)
+        read_stream(spark, source_dir, name, files_per_batch)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -130,8 +136,23 @@ def users_cumulated_handler(spark: SparkSession, root: str, start: dt.date = SPA
     return handle
 
 
-def run_users_cumulated(spark: SparkSession, source_dir: str, root: str, end: dt.date = SPAN_END) -> DataFrame:
-    run_stream(spark, source_dir, users_cumulated_handler(spark, root, SPAN_START, end), f"{root}/_checkpoint")
+def carry_snapshots_forward(spark: SparkSession, path: str, end: dt.date) -> None:
+    """Repeat the last snapshot in ``path`` for each day after it through ``end``."""
+    snaps = read_written(spark, path, USERS_CUMULATED)
+    last = snaps.agg(F.max("snapshot_date")).first()[0]
+    if last is None or last >= end:
+        return
+    days = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(end))
+    newest = snaps.where(F.col("snapshot_date") == F.lit(last)).withColumn("snapshot_date", F.explode(days))
+    replace_partitions(newest, path, ["snapshot_date"])
+
+
+def run_users_cumulated(
+    spark: SparkSession, source_dir: str, root: str, end: dt.date = SPAN_END, files_per_batch: int = STREAM_FILES
+) -> DataFrame:
+    handler = users_cumulated_handler(spark, root, SPAN_START, end)
+    run_stream(spark, source_dir, handler, f"{root}/_checkpoint", files_per_batch=files_per_batch)
+    carry_snapshots_forward(spark, f"{root}/users_cumulated", end)
     return read_written(spark, f"{root}/users_cumulated", USERS_CUMULATED)
 
 
@@ -197,7 +218,7 @@ def host_daily_metrics_handler(spark: SparkSession, root: str):
 
 
 def run_host_daily_metrics(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    run_stream(spark, source_dir, host_daily_metrics_handler(spark, root), f"{root}/_checkpoint")
+    run_stream(spark, source_dir, host_daily_metrics_handler(spark, root), f"{root}/_checkpoint", files_per_batch=STREAM_FILES)
     return read_written(spark, f"{root}/host_daily_metrics", HOST_DAILY)
 
 
@@ -245,7 +266,7 @@ def user_array_metrics_handler(spark: SparkSession, root: str, start: dt.date =
 
 
 def run_user_array_metrics(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    run_stream(spark, source_dir, user_array_metrics_handler(spark, root), f"{root}/_checkpoint")
+    run_stream(spark, source_dir, user_array_metrics_handler(spark, root), f"{root}/_checkpoint", files_per_batch=STREAM_FILES)
     return read_written(spark, f"{root}/array_metrics", ARRAY_METRICS)
 
 
@@ -288,7 +309,7 @@ def user_devices_handler(spark: SparkSession, root: str, devices: DataFrame):
 
 
 def run_user_devices(spark: SparkSession, source_dir: str, devices: DataFrame, root: str) -> DataFrame:
-    run_stream(spark, source_dir, user_devices_handler(spark, root, devices), f"{root}/_checkpoint")
+    run_stream(spark, source_dir, user_devices_handler(spark, root, devices), f"{root}/_checkpoint", files_per_batch=STREAM_FILES)
     return read_written(spark, f"{root}/user_devices_cumulated", MAPS_STORED).select(
         *USER_DEVICES_CUMULATED.fieldNames()
     )

@@ -160,3 +160,22 @@ def test_event_timeline_keeps_equal_times_of_distinct_rows(spark):
     ev = web_events(spark, rows).distinct()
     line = cumulative.event_timeline(ev.where(F.col("user_id").isNotNull()), "host", "event_time").first()
     assert [t.day for t in line.event_times] == [1, 2, 2]
+
+
+def test_a_second_backfill_leaves_nothing_of_the_first(spark, scratch):
+    path = f"{scratch}/users"
+    activity.build_users_cumulated(spark, web_events(spark, [hit(1, 1), hit(2, 3)]), path, jan(1), jan(4))
+    activity.build_users_cumulated(spark, web_events(spark, [hit(2, 3)]), path, jan(1), jan(3))
+    # Days 1 and 2 have no rows any more; day 4 lies outside the second range and stays.
+    rows = snapshot_map(read_written(spark, path, USERS_CUMULATED))
+    assert rows == {(2, 3): [3], (1, 4): [1], (2, 4): [3]}
+
+
+def test_equal_flags_are_sorted_into_several_partitions(spark):
+    rows = [(k, 1, 1) for k in range(20_000)]
+    mask = spark.createDataFrame(rows, "user_id long, mask_value long, bits_set int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert bitmask.activity_flags(mask).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

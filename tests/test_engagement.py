@@ -116,3 +116,11 @@ def test_estimates_within_tolerance(spark, sf001):
         n = host_exact[(r.host, r.month_start)]
         tol = 0.05 * n if n >= 1000 else max(0.10 * n, 2)
         assert abs(r.estimated_users - n) <= tol
+
+
+def test_growth_accounting_by_hand(spark):
+    pairs = [(1, 1), (1, 1), (1, 2), (1, 4), (2, 3), (2, 4)]
+    frame = spark.createDataFrame([(u, dt.date(2023, 1, d)) for u, d in pairs], "user_id long, date_active date")
+    rows = engagement.growth_accounting(spark, frame, dt.date(2023, 1, 1), dt.date(2023, 1, 6)).orderBy("snapshot_date").collect()
+    # new, retained, resurrected, churned, dormant
+    assert [tuple(r)[1:] for r in rows] == [(1, 0, 0, 0, 0), (0, 1, 0, 0, 0), (1, 0, 0, 1, 0), (0, 1, 1, 0, 0), (0, 0, 0, 2, 0), (0, 0, 0, 0, 2)]

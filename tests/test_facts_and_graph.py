@@ -168,3 +168,10 @@ def test_graph_tables_reject_bad_labels(spark, scratch):
     bad = spark.createDataFrame([("1", "coach", "{}")], "identifier string, type string, properties string")
     with pytest.raises(TableCheckError):
         graph_jobs.write_vertices(spark, bad, f"{scratch}/v")
+
+
+def test_season_records_by_hand(spark):
+    # Team 1 wins twice, loses, then wins; the copy of game 1 and the undecided game 5 don't count.
+    rows = [game(1, 1, 1, 2), game(1, 1, 1, 2), game(2, 2, 2, 1, home_wins=0), game(5, 3, 1, 2, home_wins=None), game(3, 4, 1, 2, home_wins=0), game(4, 5, 1, 2)]
+    found = {r.team_id: tuple(r)[2:] for r in facts.team_season_records(games(spark, rows)).collect()}
+    assert found == {1: (4, 3, 1, 2, 390, 370, 2), 2: (4, 1, 3, 0, 370, 390, 1)}

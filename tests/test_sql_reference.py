@@ -30,6 +30,9 @@ SET_BASED = [
     (engagement.daily_active_totals, engagement.DAILY_ACTIVE_TOTALS_SQL),
     (engagement.user_retention, engagement.USER_RETENTION_SQL),
     (engagement.user_churn, engagement.USER_CHURN_SQL),
+    (engagement.user_growth_accounting, engagement.USER_GROWTH_ACCOUNTING_SQL),
+    (facts.team_season_records, facts.TEAM_SEASON_RECORDS_SQL),
+    (activity.roll_over_user_activity, activity.ROLL_OVER_USER_ACTIVITY_SQL),
     (facts.dedupe_web_events, facts.DEDUPE_WEB_EVENTS_SQL),
     (facts.load_web_events, facts.LOAD_WEB_EVENTS_SQL),
     (facts.dedupe_devices, facts.DEDUPE_DEVICES_SQL),
