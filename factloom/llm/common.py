@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factloom.sources.tables import new_table_root
 
@@ -29,6 +30,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sample_by_hash(df: DataFrame, column: str, limit: int) -> DataFrame:
+    """About ``limit`` rows at most, picked by a hash of ``column``: the same ones each time.
+
+    Each task passes on only its share of the sample, however many tasks there are.
+    """
+    code = F.xxhash64(column)
+    share = min(1.0, 1.5 * limit / max(df.count(), 1))
+    return df.where(F.pmod(code, F.lit(1 << 30)) < int(share * (1 << 30))).orderBy(code).limit(limit)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text at most (a longer text comes alone), to bound memory."""
     for batch in batches:

@@ -140,7 +140,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, b
         F.expr("cast(array() as array<struct<from:int,to:int>>)").alias("hits"),
         F.expr("cast(array() as array<string>)").alias("items"),
         F.lit(0).cast("long").alias("longest_match"), F.lit(-1).cast("long").alias("match_start"),
-    )
+    )
     for block in _blocks(items, block_bytes):
         windows = item_windows(block, window)
 
@@ -212,4 +212,4 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
         "longest_match", "match_start",
-    )
+    )

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read
+from .common import read, sample_by_hash
 
 MAX_LABELLED = 2000  # pages from which the scores are learned
 MAX_LABELLED_CHARS = 50_000  # longer pages are not learned from
@@ -104,7 +104,7 @@ def extract_text(pages: DataFrame, labelled: DataFrame | None = None) -> DataFra
     """
     html = F.col("html")
     learn = (labelled or pages).where(html.contains("<article") & (F.length(html) <= MAX_LABELLED_CHARS)).select("html")
-    sample = learn.orderBy(F.xxhash64("html")).limit(MAX_LABELLED).toPandas()["html"].tolist()
+    sample = sample_by_hash(learn, "html", MAX_LABELLED).toPandas()["html"].tolist()
     scores = learn_scores(sample) or dict.fromkeys(["", "p", "/p", "h1", "/h1", "div", "body"], 0.9)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import sample_by_hash
+
 
 def held_out(doc_id: Column) -> Column:
     """A fixed fifth of all documents, from whose labels nothing is learned."""
@@ -19,7 +21,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, lo
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.select("doc_id", F.col(label).cast("int").alias("label")).dropDuplicates(["doc_id"])
-    picked = known.orderBy(F.xxhash64("doc_id")).limit(limit)
+    picked = sample_by_hash(known, "doc_id", limit)
     texts = docs.select("doc_id", "text")
     if longest is not None:
         texts = texts.where(F.length("text") <= longest)

@@ -29,12 +29,12 @@ def expected(docs, items, window):
 ITEMS = [
     (1, "The quick brown fox jumps over the lazy dog."), (2, "Über Größe"), (3, "one"), (4, None), (5, "..."),
     (6, "a a a a"), (7, "quick brown fox jumps"), (7, "quick brown fox jumps"), (10, "lazy dog and 42 more words"),
-]
+]
 DOCS = [
     (1, "A QUICK brown-fox jumps, over the lazy dog and 42 more"), (2, "über größe"), (3, None), (4, ""),
     (5, "a a a a a b a a a"), (6, "One"), (7, "the quick brown"), (8, "fox jumps over the lazy"), (9, "x " * 3000 + "jumps over the lazy dog"),
     (9, "quick brown fox jumps over"), (11, "the quick"), (12, "brown fox jumps"),
-]
+]
 
 
 def check(spark, block_bytes):

@@ -10,7 +10,7 @@ BODIES = {
     "<p>Short.</p>": "Short.",
     "<h1>A &am</h1><p><b>open<br><p></p><p>café 日本 &#x1F642;": "A &am\nopen\ncafé 日本 🙂",
     "<p>" + "long words here " * 20000 + "</p>": ("long words here " * 20000).strip(),
-}
+}
 
 
 def test_only_the_article_is_kept(spark):

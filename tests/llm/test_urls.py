@@ -13,7 +13,7 @@ PAGES = [
     (9, "a.com/x/", None, "allow"), (10, "ftp://q.net/x/y/z#http://a.com/x/", "net/x/y/", "block"), (11, "http://xcom/", None, "allow"),
     (12, "http:///x/", None, "allow"), (13, "http://ÄB.org/ü/", "org/", "block"), (13, "http://ÄB.org/ü/", "org/", "block"),
     (14, "http://" + "s." * 3000 + "a.com" + "/x" * 3000 + "/", "a.com/x/", "block"), (15, "http://..com/", "com/", "allow"),
-]
+]
 
 
 def test_longest_rule_wins(spark):
@@ -21,7 +21,7 @@ def test_longest_rule_wins(spark):
     rows = urls.judge_urls(pages, RULES).collect()
     assert sorted((r.page_id, r.rule or "", r.verdict) for r in rows) == sorted((p[0], p[2] or "", p[3]) for p in PAGES)
     by_id = {r.page_id: r for r in rows}
-    assert (by_id[13].host, by_id[13].path, by_id[5].path, by_id[7].host) == ("Äb.org", "/ü/", "", "") or by_id[13].host == "Äb.org"
+    assert (by_id[13].host, by_id[13].path, by_id[5].path, by_id[7].host) == ("Äb.org", "/ü/", "", "")
 
 
 def test_many_rules_are_exact(spark):
@@ -37,7 +37,7 @@ def test_many_rules_are_exact(spark):
         fits = [
             key for i in range(3) for j in range(1, len(folders))
             if (key := ".".join(names[i:]) + "/".join(folders[:j]) + "/") in rules
-        ]
+        ]
         assert len(row.rule or "") == max(map(len, fits), default=0) and (not fits or row.rule in fits)
         assert row.verdict == (rules[row.rule] if fits else "none")
 
