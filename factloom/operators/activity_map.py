@@ -93,8 +93,25 @@ def explode_activity_map(maps: DataFrame) -> DataFrame:
 
 
 def parse_activity_json(maps: DataFrame, column: str = "activity") -> DataFrame:
-    """Parse a JSON text ``{"browser": ["YYYY-MM-DD", ...]}`` column into a map."""
-    return maps.withColumn(column, F.from_json(F.col(column), DATE_MAP))
+    """Parse a JSON text ``{"browser": ["YYYY-MM-DD", ...]}`` column into a map.
+
+    A text that isn't an object of date arrays is an error; null stays null.
+    """
+    text = F.col(column)
+    raw = F.from_json(text, "map<string,array<string>>", {"mode": "FAILFAST"})
+    as_dates = F.transform_values(raw, lambda _, days: F.transform(
+        days, lambda day: F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date"))
+    ))
+    sound = F.forall(F.map_values(as_dates), lambda days: days.isNotNull() & F.forall(days, lambda d: d.isNotNull()))
+    wrong = F.raise_error(F.concat(F.lit("not an object of date arrays: "), text)).cast(DATE_MAP)
+    return maps.withColumn(column, F.when(text.isNull() | F.coalesce(sound, F.lit(False)), as_dates).otherwise(wrong))
+
+
+def explode_activity_json(maps: DataFrame) -> DataFrame:
+    """One row per user and browser of maps stored as JSON text, with the dates
+    ascending, as dates and as ``YYYYMMDD`` integers. A null text gives no row."""
+    rows = explode_activity_map(parse_activity_json(maps)).withColumn("date_list", F.array_sort("date_list"))
+    return rows.withColumn("datelist_int", F.transform("date_list", yyyymmdd))
 
 
 def datelist_int(maps: DataFrame) -> DataFrame:

@@ -13,11 +13,14 @@ partition, which adaptive execution splits.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import json_object
 from ..sources.schemas import EDGES, VERTICES
+from ..sources.tables import materialize
 from .dedupe import dedupe_alike, dedupe_by_key
 
 PLAYER, TEAM, GAME = "player", "team", "game"
@@ -214,15 +217,41 @@ def edge_type_counts(edges: DataFrame) -> DataFrame:
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per edge end whose vertex is missing."""
     keys = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
-    v = vertices.select("identifier", "type")
-
-    def missing(end: str) -> DataFrame:
-        ends = v.select(F.col("identifier").alias(f"{end}_identifier"), F.col("type").alias(f"{end}_type"))
-        return (
-            edges.select(*keys)
-            .join(ends, [f"{end}_identifier", f"{end}_type"], "left_anti")
-            .withColumn("missing_end", F.lit(end))
-            .select(*keys, "missing_end")
+    ends = F.array(*[
+        F.struct(
+            F.col(f"{end}_identifier").alias("identifier"),
+            F.col(f"{end}_type").alias("type"),
+            F.lit(end).alias("missing_end"),
         )
+        for end in ("subject", "object")
+    ])
+    return (
+        edges.select(*keys, F.inline(ends))
+        .join(vertices.select("identifier", "type"), ["identifier", "type"], "left_anti")
+        .select(*keys, "missing_end")
+    )
 
-    return missing("subject").unionByName(missing("object"))
+
+def player_separation(details: DataFrame) -> DataFrame:
+    """How many team-mate links lie between each player and the best-connected one.
+
+    Players are linked if they stand in one game's rows of the same team. The
+    walk starts at the player with the most team-mates (the smallest id of
+    several) and goes from players to their rosters and on to the players
+    there, so no pair of players is written. A step can only meet players of
+    the last two steps again, so it compares its finds with those alone.
+    Players without a path to the start have no row.
+    """
+    spark = details.sparkSession
+    roster = ["game_id", "team_abbreviation"]
+    rows = materialize(spark, details.select("player_id", *roster).dropna().distinct())
+    mates = rows.join(rows.withColumnRenamed("player_id", "mate_id"), roster).groupBy("player_id")
+    start = mates.agg(F.count_distinct("mate_id").alias("mates")).orderBy(F.desc("mates"), "player_id").limit(1)
+    steps = [materialize(spark, start.select("player_id", F.lit(0).alias("steps")))]
+    while not steps[-1].isEmpty():
+        reached = rows.join(steps[-1], "player_id", "left_semi").select(*roster).distinct()
+        found = rows.join(reached, roster, "left_semi").select("player_id").distinct()
+        for earlier in steps[-2:]:
+            found = found.join(earlier, "player_id", "left_anti")
+        steps.append(materialize(spark, found.withColumn("steps", F.lit(len(steps)))))
+    return reduce(DataFrame.unionByName, steps)

@@ -104,7 +104,7 @@ def user_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -
 
     ``active`` holds (user_id, date_active) rows; only those dated ``day`` are used.
     """
-    previous = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", day - dt.timedelta(days=1))
+    previous = read_partition(spark, path, USERS_CUMULATED, snapshot_date=day - dt.timedelta(days=1))
     today = active.where(F.col("date_active") == F.lit(day)).select("user_id")
     snap = cumulative.cumulate_step(previous, today, "user_id", day).select(*USERS_CUMULATED.fieldNames())
     replace_days(snap, path, "snapshot_date", [day])
@@ -195,7 +195,7 @@ def host_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -
 
     ``active`` holds (host, date_active) rows; only those dated ``day`` are used.
     """
-    previous = read_partition(spark, path, HOSTS_CUMULATED, "snapshot_date", day - dt.timedelta(days=1))
+    previous = read_partition(spark, path, HOSTS_CUMULATED, snapshot_date=day - dt.timedelta(days=1))
     today = active.where(F.col("date_active") == F.lit(day)).select("host")
     snap = cumulative.cumulate_step(previous, today, "host", day).select(*HOSTS_CUMULATED.fieldNames())
     upsert(spark, snap, path, HOST_SNAPSHOT_KEY, ["snapshot_date"], HOSTS_CUMULATED, check_batch_key=False,
@@ -436,11 +436,11 @@ def roll_over_user_activity(
     before = start - dt.timedelta(days=1)
     if not table_exists(spark, f"{path}/snapshot_date={before}"):
         build_users_cumulated(spark, events, path, JAN_START, before)
-    state = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", before)
+    state = read_partition(spark, path, USERS_CUMULATED, snapshot_date=before)
     snaps = cumulative.restate_snapshots(state, user_days(events, start, end), "user_id", start, end)
     days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
     replace_days(materialize(spark, snaps.select(*USERS_CUMULATED.fieldNames())), path, "snapshot_date", days)
-    last = read_partition(spark, path, USERS_CUMULATED, "snapshot_date", end)
+    last = read_partition(spark, path, USERS_CUMULATED, snapshot_date=end)
     return bitmask.activity_flags(bitmask.activity_mask(last, "user_id", end)).select(
         "user_id", "mask_bits", "bits_set", "monthly_active", "weekly_active", "daily_active"
     )

@@ -1,5 +1,5 @@
-"""Engagement jobs over the whole span: active totals, retention, churn and
-estimated distinct users."""
+"""Engagement jobs over the whole span: active totals, retention, churn, visits
+and estimated distinct users."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import event_day, month_start, ts_in_days
-from ..operators import cumulative, engagement
+from ..operators import cumulative, engagement, sessions
 from .common import SPAN_END, SPAN_START, web_events
 
 CHURN_START = dt.date(2023, 2, 1)
@@ -133,3 +133,24 @@ SELECT days.day AS snapshot_date,
 FROM days LEFT JOIN states USING (day)
 GROUP BY days.day
 """
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, separated by more than 30 minutes of silence, with landing and exit pages."""
+    return sessions.user_sessions(web_events(spark, data_dir))
+
+
+USER_SESSIONS_SQL = """
+WITH hits AS (SELECT DISTINCT * FROM web_events WHERE user_id IS NOT NULL),
+instants AS (SELECT user_id, event_time, count(*) AS n, min(url) AS url FROM hits GROUP BY user_id, event_time),
+marked AS (
+  SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE, true) AS starts
+  FROM instants
+),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, CAST(sum(n) AS BIGINT) AS num_hits,
+       arg_min(url, event_time) AS landing_url, arg_max(url, event_time) AS exit_url
+FROM numbered GROUP BY user_id, visit
+"""

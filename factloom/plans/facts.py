@@ -10,7 +10,7 @@ from ..functions.columns import event_day
 from ..operators import dedupe, facts
 from ..sources.checks import TableCheckError, duplicate_keys
 from ..sources.schemas import BOX_SCORE_COUNTS, FACT_GAME_DETAILS, FACT_KEY, GAME_DETAILS, WEB_EVENTS
-from ..sources.tables import clustered, new_table_root, overwrite_table, read_written, replace_partitions
+from ..sources.tables import clustered, materialize, new_table_root, overwrite_table, read_written, replace_partitions
 from .common import table, web_events
 
 LOADED_WEB_EVENTS = T.StructType([*WEB_EVENTS.fields, T.StructField("event_date", T.DateType(), True)])
@@ -139,8 +139,8 @@ def build_fact_table(spark: SparkSession, details: DataFrame, games: DataFrame,
     bad = facts.fact_key_counts(details, games).limit(5).collect()
     if bad:
         raise TableCheckError(f"fact_game_details: key {FACT_KEY} repeats or is null, e.g. {[r.asDict() for r in bad]}")
-    rows = clustered(facts.fact_game_details(details, games), ["dim_season"], FACT_KEY)
-    overwrite_table(rows, path, ["dim_season"])
+    rows = materialize(spark, facts.fact_game_details(details, games))  # complete before the old table goes
+    overwrite_table(clustered(rows, ["dim_season"], FACT_KEY), path, ["dim_season"])
     return read_written(spark, path, FACT_GAME_DETAILS)
 
 

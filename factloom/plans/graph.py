@@ -233,6 +233,11 @@ WHERE e.subject_type = 'player' AND e.edge_type = 'plays_against'
 """
 
 
+def player_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-mate links between each player and the best-connected one."""
+    return graph.player_separation(table(spark, data_dir, "game_details"))
+
+
 def edge_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of graph edges per edge type."""
     return graph.edge_type_counts(build_edges(spark, data_dir))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from ..functions.columns import day_range, ts_in_days, ts_on_day
 from ..operators import reduced
 from ..sources.schemas import ARRAY_METRICS, HOSTS_REDUCED
-from ..sources.tables import new_table_root, read_partition, read_written, upsert
+from ..sources.tables import new_table_root, read_partition, read_written, replace_partitions, upsert
 from .common import JAN_END, JAN_START, SPAN_END, SPAN_START, run_daily, stage_by_day, web_events
 
 ARRAY_KEY = ["user_id", "month_start", "metric_name"]
 HOST_ARRAY_KEY = ["host", "month_start", "metric_name"]
+ARRAY_PARTITIONS = ["month_start", "metric_name"]
 HITS = {"metric_array": "num_site_hits"}
 HOST_ARRAYS = {"user_array": "distinct_users", "metric_array": "site_hits"}
 
@@ -58,7 +59,7 @@ def user_array_metrics(spark: SparkSession, data_dir: str, table_root: str | Non
     root = table_root or new_table_root(spark, "user_array_metrics")
     path = f"{root}/array_metrics"
     arrays = build_user_arrays(web_events(spark, data_dir), JAN_START, JAN_END)
-    upsert(spark, arrays, path, ARRAY_KEY, ["month_start"], ARRAY_METRICS)
+    upsert(spark, arrays, path, ARRAY_KEY, ARRAY_PARTITIONS, ARRAY_METRICS)
     return read_written(spark, path, ARRAY_METRICS)
 
 
@@ -94,7 +95,7 @@ USER_ARRAY_METRICS_SPAN_SQL = _array_sql("2023-01-01", "2023-03-31") + "SELECT *
 
 def build_span_arrays(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
     arrays = build_user_arrays(events, SPAN_START, SPAN_END)
-    upsert(spark, arrays, path, ARRAY_KEY, ["month_start"], ARRAY_METRICS, check_batch_key=False)
+    upsert(spark, arrays, path, ARRAY_KEY, ARRAY_PARTITIONS, ARRAY_METRICS, check_batch_key=False)
     return read_written(spark, path, ARRAY_METRICS)
 
 
@@ -115,14 +116,10 @@ def user_array_step(spark: SparkSession, daily_hits: DataFrame, path: str, day:
     ``daily_hits`` holds (user_id, event_date, num_site_hits) rows; only those
     dated ``day`` are used.
     """
-    month = day.replace(day=1)
-    state = read_partition(spark, path, ARRAY_METRICS, "month_start", month).where(
-        F.col("metric_name") == F.lit(reduced.SITE_HITS)
-    )
+    state = read_partition(spark, path, ARRAY_METRICS, month_start=day.replace(day=1), metric_name=reduced.SITE_HITS)
     daily = daily_hits.where(F.col("event_date") == F.lit(day))
     step = reduced.reduce_step(state, daily, "user_id", day, HITS).select(*ARRAY_METRICS.fieldNames())
-    upsert(spark, step, path, ARRAY_KEY, ["month_start"], ARRAY_METRICS, check_batch_key=False,
-           partitions=[{"month_start": month}])
+    replace_partitions(step, path, ARRAY_PARTITIONS)  # the step holds every row of its month and metric
 
 
 def reduce_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -158,7 +155,7 @@ def hosts_reduced_activity(spark: SparkSession, data_dir: str, table_root: str |
     """Per host, January 2023 arrays of daily distinct users and daily hits, aligned by day."""
     root = table_root or new_table_root(spark, "hosts_reduced_activity")
     path = f"{root}/hosts_reduced_activity"
-    upsert(spark, build_host_arrays(web_events(spark, data_dir)), path, HOST_ARRAY_KEY, ["month_start"], HOSTS_REDUCED)
+    upsert(spark, build_host_arrays(web_events(spark, data_dir)), path, HOST_ARRAY_KEY, ARRAY_PARTITIONS, HOSTS_REDUCED)
     return read_written(spark, path, HOSTS_REDUCED)
 
 
@@ -182,14 +179,10 @@ def host_array_step(spark: SparkSession, host_daily: DataFrame, path: str, day:
     ``host_daily`` holds (host, event_date, site_hits, distinct_users) rows;
     only those dated ``day`` are used.
     """
-    month = day.replace(day=1)
-    state = read_partition(spark, path, HOSTS_REDUCED, "month_start", month).where(
-        F.col("metric_name") == F.lit(reduced.SITE_HITS)
-    )
+    state = read_partition(spark, path, HOSTS_REDUCED, month_start=day.replace(day=1), metric_name=reduced.SITE_HITS)
     daily = host_daily.where(F.col("event_date") == F.lit(day))
     step = reduced.reduce_step(state, daily, "host", day, HOST_ARRAYS).select(*HOSTS_REDUCED.fieldNames())
-    upsert(spark, step, path, HOST_ARRAY_KEY, ["month_start"], HOSTS_REDUCED, check_batch_key=False,
-           partitions=[{"month_start": month}])
+    replace_partitions(step, path, ARRAY_PARTITIONS)  # the step holds every row of its month and metric
 
 
 def hosts_reduced_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -102,14 +102,14 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
-    """Read one partition ``{path}/{column}={value}`` of a written table.
+def read_partition(spark: SparkSession, path: str, schema: T.StructType, **values) -> DataFrame:
+    """Read one partition of a written table, named by its columns in folder order.
 
     Only that folder is listed, so a step that reads yesterday's partition
     costs the same however many partitions the table has accumulated. A
     missing partition reads as no rows.
     """
-    part = f"{path.rstrip('/')}/{column}={value}"
+    part = "/".join([path.rstrip("/"), *[f"{column}={value}" for column, value in values.items()]])
     if not table_exists(spark, part):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(part).select(*schema.fieldNames())
@@ -168,7 +168,7 @@ def upsert(
     missing = [c for c in partition_by if c not in key]
     if missing:
         raise ValueError(f"partition columns {missing} must be part of the key {key}")
-    batch = batch.select(*schema.fieldNames())
+    batch = batch.to(schema)  # by name; a type that can't hold the values is an error
     single = partitions is not None and len(partitions) == 1
     if check_batch_key:
         batch = materialize(spark, batch)

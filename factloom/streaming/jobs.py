@@ -259,7 +259,7 @@ def user_array_metrics_handler(spark: SparkSession, root: str, start: dt.date =
         arrays = reduced.reduce_range(daily, "user_id", "event_date", {"metric_array": "num_site_hits"}, start, end)
         upsert(
             spark, arrays.select(*ARRAY_METRICS.fieldNames()), arrays_path,
-            ["user_id", "month_start", "metric_name"], ["month_start"], ARRAY_METRICS, check_batch_key=False,
+            ["user_id", "month_start", "metric_name"], ["month_start", "metric_name"], ARRAY_METRICS, check_batch_key=False,
         )
 
     return handle

@@ -31,6 +31,7 @@ SET_BASED = [
     (engagement.user_retention, engagement.USER_RETENTION_SQL),
     (engagement.user_churn, engagement.USER_CHURN_SQL),
     (engagement.user_growth_accounting, engagement.USER_GROWTH_ACCOUNTING_SQL),
+    (engagement.user_sessions, engagement.USER_SESSIONS_SQL),
     (facts.team_season_records, facts.TEAM_SEASON_RECORDS_SQL),
     (activity.roll_over_user_activity, activity.ROLL_OVER_USER_ACTIVITY_SQL),
     (facts.dedupe_web_events, facts.DEDUPE_WEB_EVENTS_SQL),
