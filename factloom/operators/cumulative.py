@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import DateLike, as_date, date_lit, event_day, ts_in_days
@@ -173,3 +173,31 @@ def event_timeline(events: DataFrame, key: str, ts: str) -> DataFrame:
     per_day = events.groupBy(key, event_day(ts).alias("_day")).agg(F.array_sort(F.collect_list(ts)).alias("_times"))
     slices = per_day.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_day", "_times"))).alias("_slices"))
     return slices.select(key, F.flatten(F.transform("_slices", lambda s: s["_times"])).alias("event_times"))
+
+
+def minute_counts(events: DataFrame, key: str, ts: str) -> DataFrame:
+    """Per entity and minute with events, how many there were: a timeline whose rows stay small for hot entities."""
+    return events.groupBy(key, F.date_trunc("minute", ts).cast("timestamp_ntz").alias("minute")).agg(F.count(F.lit(1)).alias("num_events"))
+
+
+def received_in_time(ts: str, received: str, wait: dt.timedelta = dt.timedelta(0)) -> Column:
+    """Whether an event was received before its day closed, which is ``wait`` after the day's end."""
+    return F.col(received) < F.date_add(event_day(ts), 1).cast("timestamp_ntz") + F.lit(wait)
+
+
+def late_losses(events: DataFrame, key: str, ts: str, received: str, wait: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Per day, what a load at the day's close misses.
+
+    Returns event_date, num_events, late_events (received after the close),
+    active (entities with an event) and missed (those whose events were all
+    late). Events without an entity count as events only.
+    """
+    late = F.sum((~received_in_time(ts, received, wait)).cast("long"))
+    per_day = events.groupBy(event_day(ts).alias("event_date"), key).agg(F.count(F.lit(1)).alias("_events"), late.alias("_late"))
+    known = F.col(key).isNotNull()
+    return per_day.groupBy("event_date").agg(
+        F.sum("_events").alias("num_events"),
+        F.sum("_late").alias("late_events"),
+        F.count_if(known).alias("active"),
+        F.count_if(known & (F.col("_late") == F.col("_events"))).alias("missed"),
+    )

@@ -18,7 +18,7 @@ from ..operators import bitmask, cumulative
 from ..sources.checks import assert_key
 from ..sources.schemas import HOSTS_CUMULATED, USERS_CUMULATED
 from ..sources.tables import materialize, new_table_root, read_partition, read_written, replace_days, replace_partitions, table_exists, upsert
-from .common import JAN_END, JAN_START, run_daily, stage_by_day, web_events
+from .common import JAN_END, JAN_START, SPAN_END, SPAN_START, run_daily, stage_by_day, table, web_events
 
 SNAPSHOT_KEY = ["user_id", "snapshot_date"]
 HOST_SNAPSHOT_KEY = ["host", "snapshot_date"]
@@ -268,6 +268,54 @@ SELECT host, list(event_time ORDER BY event_time) AS event_times FROM rows GROUP
 """
 
 
+def host_minute_hits(spark: SparkSession, data_dir: str, start: dt.date = JAN_START, end: dt.date = JAN_END) -> DataFrame:
+    """Per host and minute, its distinct hits (those with a user): the timeline to use for very busy hosts."""
+    hits = web_events(spark, data_dir).where(
+        F.col("user_id").isNotNull() & F.col("host").isNotNull() & ts_in_days("event_time", start, end)
+    )
+    return cumulative.minute_counts(hits.distinct(), "host", "event_time")
+
+
+HOST_MINUTE_HITS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM web_events
+  WHERE user_id IS NOT NULL AND host IS NOT NULL
+    AND event_time >= TIMESTAMP '2023-01-01' AND event_time < TIMESTAMP '2023-02-01'
+)
+SELECT host, date_trunc('minute', event_time) AS minute, count(*) AS num_events FROM rows GROUP BY ALL
+"""
+
+
+def late_hit_losses(spark: SparkSession, data_dir: str, wait: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Per day, the hits received after the daily load and the users it misses for that reason.
+
+    The load runs ``wait`` after midnight. Exact copies count once. Shows how
+    long to wait, and which days to restate.
+    """
+    hits = table(spark, data_dir, "web_event_arrivals").where(ts_in_days("event_time", SPAN_START, SPAN_END))
+    return cumulative.late_losses(hits.distinct(), "user_id", "event_time", "arrived_at", wait)
+
+
+LATE_HIT_LOSSES_SQL = """
+WITH hits AS (
+  SELECT DISTINCT user_id, event_time, arrived_at, CAST(event_time AS DATE) AS event_date
+  FROM web_event_arrivals
+  WHERE event_time >= TIMESTAMP '2023-01-01' AND event_time < TIMESTAMP '2023-04-01'
+),
+in_time AS (
+  SELECT DISTINCT event_date, user_id FROM hits
+  WHERE user_id IS NOT NULL AND CAST(arrived_at AS DATE) <= event_date
+),
+seen AS (SELECT event_date, count(*) AS n FROM in_time GROUP BY event_date)
+SELECT h.event_date, count(*) AS num_events,
+       count(*) FILTER (CAST(h.arrived_at AS DATE) > h.event_date) AS late_events,
+       count(DISTINCT h.user_id) AS active,
+       count(DISTINCT h.user_id) - coalesce(any_value(s.n), 0) AS missed
+FROM hits h LEFT JOIN seen s ON s.event_date = h.event_date
+GROUP BY h.event_date
+"""
+
+
 # Masks as of the last day of January.
 
 def january_snapshot(events: DataFrame) -> DataFrame:

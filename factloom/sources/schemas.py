@@ -24,6 +24,12 @@ WEB_EVENTS = _schema(
     ("event_time", T.TimestampNTZType()),
 )
 
+WEB_EVENT_ARRIVALS = _schema(
+    ("user_id", DECIMAL_ID),
+    ("event_time", T.TimestampNTZType()),
+    ("arrived_at", T.TimestampNTZType()),
+)
+
 DEVICES = _schema(
     ("device_id", DECIMAL_ID),
     ("browser_type", T.StringType()),
@@ -105,6 +111,7 @@ TEAMS = _schema(
 
 RAW_TABLES = {
     "web_events": WEB_EVENTS,
+    "web_event_arrivals": WEB_EVENT_ARRIVALS,
     "devices": DEVICES,
     "games": GAMES,
     "game_details": GAME_DETAILS,

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -321,60 +321,58 @@ def streaming_user_devices_cumulated(spark: SparkSession, data_dir: str, table_r
     return run_user_devices(spark, data_dir, read_table(spark, data_dir, "devices"), root)
 
 
-# The original daily loop, replayed against arrival order.
+# Snapshots as a daily load would have written them.
+
+SEEN_DAYS = T.StructType([*PAIRS.fields, T.StructField("batch_id", T.LongType())])
 
-ARRIVALS = T.StructType(
-    [
-        T.StructField("user_id", T.DecimalType(38, 0)),
-        T.StructField("date_active", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("position", T.LongType()),
-    ]
-)
 
+def seen_days_handler(
+    spark: SparkSession, root: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END, wait: dt.timedelta = dt.timedelta(0)
+):
+    """A batch handler that adds to ``{root}/seen_days`` who was active on which day.
 
-def arrivals_handler(spark: SparkSession, root: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END):
-    """Record every hit's day and arrival position (batch id, then position in the batch)."""
-    path = f"{root}/arrivals"
+    Only hits received before their day closed count (``wait`` after its end).
+    The pairs of a batch are stored under its id, so a replay replaces them.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(ts_in_days("event_time", start, end)).select(
-            "user_id",
-            event_day("event_time").alias("date_active"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        replace_partitions(rows, path, ["batch_id"])
+        in_time = ts_in_days("event_time", start, end) & cumulative.received_in_time("event_time", "arrived_at", wait)
+        seen = batch.where(F.col("user_id").isNotNull() & in_time).select("user_id", event_day("event_time").alias("date_active"))
+        replace_partitions(seen.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/seen_days", ["batch_id"])
 
     return handle
 
 
-def as_arrived_snapshots(arrivals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Snapshots a daily loop would have written, closing each day when the first
-    hit of a later day arrived: rows of a day that arrive after it closed are missed.
-
-    The close position of day ``D`` is the earliest arrival of any hit dated
-    after ``D``; it comes from one row per day, so the suffix minimum runs over
-    the calendar, not over the hits.
-    """
-    first_arrival = arrivals.groupBy("date_active").agg(F.min(F.struct("batch_id", "position")).alias("_first"))
-    suffix = Window.orderBy(F.col("date_active").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    closes = first_arrival.select("date_active", F.min("_first").over(suffix).alias("_close"))
-    seen = (
-        arrivals.where(F.col("user_id").isNotNull())
-        .join(closes, "date_active")
-        .where(F.col("_close").isNull() | (F.struct("batch_id", "position") < F.col("_close")))
-        .select("user_id", "date_active")
-    )
-    return cumulative.cumulate_range(seen, "user_id", start, end)
+def run_daily_loop_as_arrived(
+    spark: SparkSession, source_dir: str, root: str, end: dt.date = SPAN_END, wait: dt.timedelta = dt.timedelta(0)
+) -> DataFrame:
+    handler = seen_days_handler(spark, root, SPAN_START, end, wait)
+    run_stream(spark, source_dir, handler, f"{root}/_checkpoint", "web_event_arrivals", STREAM_FILES)
+    seen = read_written(spark, f"{root}/seen_days", SEEN_DAYS).drop("batch_id")
+    snaps = cumulative.cumulate_range(seen, "user_id", SPAN_START, end).select(*USERS_CUMULATED.fieldNames())
+    replace_partitions(snaps, f"{root}/users_cumulated", ["snapshot_date"])
+    return read_written(spark, f"{root}/users_cumulated", USERS_CUMULATED)
 
 
 def streaming_daily_loop_as_arrived(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """User snapshots over the span as the original daily loop would have seen
-    them: each day's snapshot holds only rows that had arrived when the day closed."""
+    """User snapshots over the span as a daily load would have left them: each
+    day counts only the hits that had been received when it closed."""
     root = table_root or new_table_root(spark, "streaming_daily_loop")
-    run_stream(spark, data_dir, arrivals_handler(spark, root), f"{root}/_checkpoint")
-    arrivals = read_written(spark, f"{root}/arrivals", ARRIVALS)
-    snaps = as_arrived_snapshots(arrivals, SPAN_START, SPAN_END).select(*USERS_CUMULATED.fieldNames())
-    replace_partitions(snaps, f"{root}/users_cumulated", ["snapshot_date"])
-    return read_written(spark, f"{root}/users_cumulated", USERS_CUMULATED)
+    return run_daily_loop_as_arrived(spark, data_dir, root)
+
+
+STREAMING_DAILY_LOOP_AS_ARRIVED_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d
+  FROM web_event_arrivals
+  WHERE user_id IS NOT NULL AND CAST(arrived_at AS DATE) <= CAST(event_time AS DATE)
+    AND event_time >= TIMESTAMP '2023-01-01' AND event_time < TIMESTAMP '2023-04-01'
+),
+days AS (
+  SELECT CAST(x AS DATE) AS snapshot_date
+  FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-03-31', INTERVAL 1 DAY) t(x)
+)
+SELECT p.user_id, list(p.d ORDER BY p.d DESC) AS dates_active, s.snapshot_date
+FROM pairs p JOIN days s ON p.d <= s.snapshot_date
+GROUP BY p.user_id, s.snapshot_date
+"""

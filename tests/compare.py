@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["web_events", "devices", "games", "game_details", "teams"]
+RAW_TABLES = ["web_events", "web_event_arrivals", "devices", "games", "game_details", "teams"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

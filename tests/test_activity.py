@@ -162,6 +162,22 @@ def test_event_timeline_keeps_equal_times_of_distinct_rows(spark):
     assert [t.day for t in line.event_times] == [1, 2, 2]
 
 
+def test_minute_counts_keep_equal_times_and_drop_copies(spark):
+    rows = [hit(1, 2, url="/a"), hit(1, 2, url="/b"), hit(1, 2, url="/a"), hit(2, 2, minute=1), hit(1, 2, host="b.example")]
+    counts = cumulative.minute_counts(web_events(spark, rows).distinct(), "host", "event_time").collect()
+    assert sorted((r.host, r.minute.minute, r.num_events) for r in counts) == [("a.example", 0, 2), ("a.example", 1, 1), ("b.example", 0, 1)]
+
+
+def test_late_losses_count_users_seen_only_after_the_close(spark):
+    day = lambda k, hour=12: dt.datetime(2023, 1, k, hour)
+    # User 1 is in time once, user 2 only late, on the stroke of midnight; a hit without a user is late as well.
+    rows = [(1, day(1), day(1)), (1, day(1), day(3)), (2, day(1), day(2, 0)), (None, day(1), day(2)), (2, day(2), day(2))]
+    events = spark.createDataFrame(rows, "user_id long, event_time timestamp_ntz, arrived_at timestamp_ntz")
+    count = lambda wait: sorted(tuple(r)[1:] for r in cumulative.late_losses(events, "user_id", "event_time", "arrived_at", wait).collect())
+    assert count(dt.timedelta(0)) == [(1, 0, 1, 0), (4, 3, 2, 1)]
+    assert count(dt.timedelta(hours=1)) == [(1, 0, 1, 0), (4, 2, 2, 0)]
+
+
 def test_a_second_backfill_leaves_nothing_of_the_first(spark, scratch):
     path = f"{scratch}/users"
     activity.build_users_cumulated(spark, web_events(spark, [hit(1, 1), hit(2, 3)]), path, jan(1), jan(4))

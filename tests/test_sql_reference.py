@@ -20,6 +20,8 @@ SET_BASED = [
     (activity.snapshot_counts, activity.SNAPSHOT_COUNTS_SQL),
     (activity.explode_active_dates, activity.EXPLODE_ACTIVE_DATES_SQL),
     (activity.event_timeline, activity.EVENT_TIMELINE_SQL),
+    (activity.host_minute_hits, activity.HOST_MINUTE_HITS_SQL),
+    (activity.late_hit_losses, activity.LATE_HIT_LOSSES_SQL),
     (activity.activity_calendar, activity.ACTIVITY_CALENDAR_SQL),
     (activity.activity_bit_values, activity.ACTIVITY_BIT_VALUES_SQL),
     (activity.activity_mask, activity.ACTIVITY_MASK_SQL),
@@ -85,6 +87,7 @@ INCREMENTAL = [
     (streaming.streaming_host_daily_metrics, reduced.HOST_DAILY_METRICS_SQL),
     (streaming.streaming_user_array_metrics, reduced.USER_ARRAY_METRICS_SPAN_SQL),
     (streaming.streaming_user_devices_cumulated, maps.USER_DEVICES_CUMULATED_SQL),
+    (streaming.streaming_daily_loop_as_arrived, streaming.STREAMING_DAILY_LOOP_AS_ARRIVED_SQL),
 ]
 
 
