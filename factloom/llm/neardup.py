@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .common import read, saved, shuffle_partitions, slices
 from .components import components
@@ -57,13 +58,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (smallest * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
 
 
+def set_codes(sets: list[np.ndarray]) -> pa.Array:
+    """One number for each shingle set, the same for equal sets."""
+    return pa.array(np.array([mix(x).sum() for x in sets], dtype=np.uint64).view(np.int64))
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = list(shingle_sets(batch.column("text")))
-        codes = np.array([mix(x).sum() for x in sets], dtype=np.uint64).view(np.int64)
-        columns = [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(codes)]
+        columns = [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), set_codes(sets)]
         columns.append(pa.array([signature(x).tobytes() if len(x) else None for x in sets], pa.binary()))
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "code", "signature"])
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "signature"])
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows with the number of the shingle set of their column ``text`` in front."""
+    for batch in slices(batches, text):
+        codes = set_codes(list(shingle_sets(batch.column(text))))
+        yield pa.RecordBatch.from_arrays([codes, *batch.columns], names=["node", *batch.schema.names])
 
 
 def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,48 +166,75 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The group of near duplicates that each document is in.
+def _grouped(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id, n_shingles and node (the number of its shingle set), and the group of each node.
 
-    ``docs`` has a whole-numbered doc_id and text; other columns are not read.
-    Words are runs of anything but white space, with A-Z lower-cased. Two
-    documents are linked if they share at least 75 % of the distinct five-word
-    shingles of both; a document of fewer words is one shingle. Returns doc_id,
-    n_shingles, component_id (the smallest doc_id that links lead to) and kept
-    (whether that is its own). Null texts and those without words are linked
-    with nothing. Repeated rows are one document, all kept or none; a null
-    doc_id is no group's smallest.
+    A group is named by its first document: first_id, the smallest id or null if
+    none has any, and first_node. Texts without words are in no group.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(spark, docs.mapInArrow(_signed, "doc_id long, n_shingles long, code long, signature binary"), "signatures")
-    known = signed.where("n_shingles > 0 and doc_id is not null")
-    nodes = known.groupBy("code", "n_shingles").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
+    signed = saved(spark, docs.mapInArrow(_signed, "doc_id long, n_shingles long, node long, signature binary"), "signatures")
+    nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"))
     nodes = saved(spark, nodes, "nodes")
 
     rows = nodes.select("node", "n_shingles", "signature").mapInArrow(_orders, "key binary, node long, n_shingles long")
     tasks = max(1, min(shuffle_partitions(spark), nodes.count() * ORDERS // (64 * NEIGHBOURS)))
     near = rows.repartitionByRange(tasks, "key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long")
     pairs = saved(spark, near.distinct(), "pairs")
+    groups = components(spark, _links(docs, pairs)).toDF("node", "component")
+
+    placed = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
+    first = placed.groupBy("component").agg(first).select("component", F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
+    return signed.drop("signature"), placed.join(first, "component").select("node", "first_id", "first_node")
+
 
+def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of nodes that are similar by their full shingle sets."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = docs.select("text").mapInArrow(lambda batches: _numbered(batches, "text"), "node long, text string")
     # The list grows with the documents, so the plan does not depend on whether it happens to be small.
-    texts = docs.withColumnRenamed("doc_id", "node").join(asked.hint("merge"), "node").dropDuplicates(["node"])
+    texts = texts.join(asked.hint("merge"), "node").dropDuplicates(["node"])
     sets = texts.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
     first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
-    links = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
-    groups = components(spark, links).toDF("node", "component")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
 
-    copies = nodes.where("copies > 1").select("code", "n_shingles", "node")
-    found = signed.drop("signature").join(copies, ["code", "n_shingles"], "left")
-    found = found.withColumn("node", F.coalesce("node", "doc_id")).join(groups, "node", "left")
-    group = F.coalesce("component", "node")
+
+def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The group of near duplicates that each document is in.
+
+    ``docs`` has a whole-numbered doc_id and text; other columns are not read.
+    Words are runs of anything but white space, with A-Z lower-cased. Two
+    documents are linked if they share at least 75 % of the distinct five-word
+    shingles of both; a document of fewer words is one shingle. Returns doc_id,
+    n_shingles, component_id (the smallest doc_id that links lead to) and kept
+    (whether that is its own). Null texts and those without words are linked
+    with nothing. Repeated rows are one document, all kept or none; a null
+    doc_id is a group's smallest only if the group has no other.
+    """
+    rows, groups = _grouped(spark, docs)
+    found = rows.join(groups, "node", "left")
+    group = F.when(F.col("first_node").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     return found.select("doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` (any columns, doc_id and text among them) with one document of each group of near duplicates."""
-    others = near_duplicates(spark, docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` (any columns, doc_id and text among them) with exactly one row of each group of near duplicates.
+
+    It is a row with the group's smallest doc_id. Of rows without words, one for each doc_id stays.
+    """
+    rows, groups = _grouped(spark, docs)
+    wordless = rows.where("n_shingles = 0").select("doc_id", "node")
+    first = groups.where("node = first_node").select(F.col("first_id").alias("doc_id"), "node").unionByName(wordless).distinct()
+    key = ["node", "id", "unnamed"]
+    named = lambda c: (F.coalesce(F.col(c).cast("long"), F.lit(0)).alias("id"), F.col(c).isNull().alias("unnamed"))
+    columns = [f"c{k}" for k in range(len(docs.columns))]
+    doc_id, text = (columns[docs.columns.index(c)] for c in ("doc_id", "text"))
+    plain = docs.toDF(*columns)
+    schema = T.StructType([T.StructField("node", T.LongType()), *plain.schema.fields])
+    numbered = plain.mapInArrow(lambda batches: _numbered(batches, text), schema).select("*", *named(doc_id))
+    one = numbered.join(first.select("node", *named("doc_id")).hint("merge"), key).dropDuplicates(key)
+    return one.select(*columns).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from factloom.llm import components, neardup
+from factloom.llm import components, neardup, substrings
 
 
 def shingles(text):
@@ -60,6 +60,17 @@ def test_odd_tables(spark):
     assert neardup.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_and_keeps_its_text(spark):
+    text = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
+    rows = [(1, text(1)), (1, text(1)), (2, text(2)), (3, text(2) + " more"), (None, text(3)), (None, text(3)), (None, text(4)), (4, text(5)), (4, text(6)), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("text", "1 as node", "doc_id", "2 as c0")
+    kept = neardup.drop_near_duplicates(spark, docs)
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    left = substrings.without_repeats(spark, kept).collect()
+    wanted = [(1, text(1)), (2, text(2)), (None, text(3)), (None, text(4)), (4, text(5)), (4, text(6)), (5, None)]
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted(wanted, key=str)
+
+
 def test_components_of_paths_stars_and_rings(spark):
     path = [(k, k + 1) for k in range(100, 160)]
     star = [(500, k) for k in range(501, 540)] + [(3, 539)]
