@@ -1,12 +1,15 @@
 """Group documents that share most of their five-word shingles.
 
-An LSH forest finds the candidates. Each document has a signature of 128 one-byte
-min-hashes. All signatures are sorted in several orders, each beginning with
-other hashes; documents alike in many shingles stand close together in some of
-them, after the longest prefix in common. How deep that prefix must go adapts to
-the region: only the nearest neighbours are compared, however many documents
-share its first bytes. What the signatures show to be alike is then confirmed on
-the full shingle sets.
+Min-hashes find the candidates. Each document has a signature of 128 one-byte
+min-hashes. In each of several orders, documents with the same first hashes meet
+in a cell, where all their signatures are compared. A crowded cell is split into
+parts, and every two parts meet. What the signatures show to be alike is then
+confirmed on the full shingle sets.
+
+Near copies of one text are alike in every combination, and confirming a few pairs
+of each document usually joins them all. So only the most alike pairs are confirmed
+at first. Pairs that were put off come again for as long as their documents are in
+different groups, until none is left.
 
 Documents with equal sets are one node from the start, so a text that has
 thousands of copies is compared once.
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import read, saved, shuffle_partitions, slices
+from .common import read, saved, slices
 from .components import components
 from .words import mix, split_words, window_codes
 
@@ -30,11 +33,13 @@ SHINGLE = 5  # words
 SIMILAR = 75  # per cent of the shingles of both documents
 HASHES = 128
 ORDERS = 16
-DEPTH = 2  # hashes that neighbours have in common at least
-NEIGHBOURS = 64  # that each document is compared with in each order, on either side
+DEPTH = 2  # hashes that documents in a cell have in common at least; 0.75 alike, two miss each other in all orders twice in a million times
+PART = 2048  # documents of a crowded cell that stay together
+TOGETHER = 128  # documents to compare at once, from several small cells
 LIKELY = 0.6  # share of equal hashes from which a pair is confirmed; 0.75 minus four standard deviations
 SURE = 0.88  # share from which it is similar almost surely
-FORESTS = 10
+NEAREST = 8  # pairs of each document in a cell that are confirmed at first
+MORE = 16  # times as many in each further round
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -78,76 +83,93 @@ def _numbered(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([codes, *batch.columns], names=["node", *batch.schema.names])
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each signature once for each order: the order's number, then the hashes from its own first on."""
-    for batch in batches:
-        if batch.num_rows:
-            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
-            for k in range(ORDERS):
-                turned = np.roll(rows, -k * (HASHES // ORDERS), axis=1)
-                key = np.concatenate([np.full((len(rows), 1), k, dtype=np.uint8), turned], axis=1)
-                keys = pa.array([x.tobytes() for x in key], pa.binary())
-                yield pa.RecordBatch.from_arrays([keys, batch.column("node"), batch.column("n_shingles")], names=["key", "node", "n_shingles"])
-
-
-def _root(parent: dict[int, int], x: int) -> int:
-    while (up := parent.get(x, x)) != x:
-        parent[x] = x = parent.get(up, up)
-    return x
+def _cells(nodes: DataFrame) -> DataFrame:
+    """Each node once for each order and, where its cell is crowded, for each part that its own part meets."""
+    starts = F.array(*(F.substring("signature", k * (HASHES // ORDERS) + 1, DEPTH) for k in range(ORDERS)))
+    rows = nodes.select("*", F.posexplode(starts).alias("order", "start"))
+    sizes = nodes.select(F.posexplode(starts).alias("order", "start")).groupBy("order", "start").count()
+    crowded = sizes.where(F.col("count") > PART).select("order", "start", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
+    rows = rows.join(F.broadcast(crowded), ["order", "start"], "left")  # 65,536 cells in each order at most
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("order", "start", F.least(part, k), F.greatest(part, k)))
+    cells = F.when(F.col("parts").isNull(), F.array(F.xxhash64("order", "start"))).otherwise(meets)
+    return rows.select("node", "component", "n_shingles", "signature", F.explode(cells).alias("cell"))
 
 
-def _needed(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """Which likely pairs to confirm, so that the confirmed ones connect what all of them would.
-
-    Pairs that are surely similar join their documents; no further pair between
-    joined documents is needed. Others may fail, so each document keeps several
-    ways to its neighbours: disjoint forests of the most alike pairs.
-    """
-    sure: dict[int, int] = {}
-    forests: list[dict[int, int]] = [{} for _ in range(FORESTS)]
-    kept = []
-    for k in np.argsort(-alike, kind="stable").tolist():
-        x, y = int(a[k]), int(b[k])
-        if (p := _root(sure, x)) == (q := _root(sure, y)):
-            continue
-        if alike[k] >= SURE:
-            sure[p] = q
-            kept.append(k)
-            continue
-        for forest in forests:
-            if (p := _root(forest, x)) != (q := _root(forest, y)):
-                forest[p] = q
-                kept.append(k)
-                break
-    return np.array(kept, dtype=np.int64)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows near each other, in sorted rows, that are likely to be similar."""
-    keys, nodes, sizes = np.zeros((0, HASHES + 1), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by cell, in tables of one or more whole cells."""
+    rest = None
     for batch in batches:
-        if not batch.num_rows:
+        rows = pa.Table.from_batches([batch])
+        rest = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
+        begin = 0
+        for end in (np.flatnonzero(np.diff(rest["cell"].to_numpy())) + 1).tolist():
+            if end - begin >= TOGETHER:
+                yield rest.slice(begin, end - begin)
+                begin = end
+        rest = rest.slice(begin)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def equal_hashes(signatures: np.ndarray) -> np.ndarray:
+    """How many hashes each two signatures have in common."""
+    hashes = np.ascontiguousarray(signatures.T)
+    counts = np.zeros((len(signatures), len(signatures)), dtype=np.uint8)
+    step = max(1, (1 << 17) // len(signatures))  # rows that stay in the processor's cache
+    for k in range(0, len(signatures), step):
+        block = counts[k : k + step]
+        same = np.empty(block.shape, dtype=bool)
+        for values in hashes:
+            np.equal(values[k : k + step, None], values, out=same)
+            block += same.view(np.uint8)
+    return counts
+
+
+def _trees(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the connected part that each row of a matrix of links is in, and just enough links to connect it."""
+    tree, kept = np.arange(len(linked)), np.zeros_like(linked)
+    new = linked.any(axis=1)
+    for root in np.flatnonzero(new).tolist():
+        stack = [root] if new[root] else []
+        new[root] = False
+        while stack:
+            x = stack.pop()
+            found = np.flatnonzero(linked[x] & new)
+            new[found], tree[found], kept[x, found] = False, root, True
+            stack += found.tolist()
+    return tree, kept
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of different components: the ``nearest`` of each node. A node with pairs put off is paired with itself.
+
+    In the first round, pairs that are surely similar join their nodes, and further pairs between those are put off.
+    """
+    for rows in _whole_cells(batches):
+        nodes, at = np.unique(rows["node"].to_numpy(), return_index=True)
+        component, sizes = rows["component"].to_numpy()[at], rows["n_shingles"].to_numpy()[at]
+        alike = equal_hashes(np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)[at])
+        likely = alike >= LIKELY * HASHES
+        likely &= component[:, None] != component
+        if not likely.any():
             continue
-        old = len(keys)
-        keys = np.concatenate([keys, np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, HASHES + 1)])
-        nodes, sizes = np.append(nodes, batch.column("node").to_numpy()), np.append(sizes, batch.column("n_shingles").to_numpy())
-        at, found = np.arange(len(keys)), []
-        for gap in range(1, NEIGHBOURS + 1):
-            at = at[at + gap < len(keys)]
-            at = at[(keys[at, : DEPTH + 1] == keys[at + gap, : DEPTH + 1]).all(axis=1)]
-            if not len(at):
-                break
-            new = at[at + gap >= old]
-            low, high = np.minimum(sizes[new], sizes[new + gap]), np.maximum(sizes[new], sizes[new + gap])
-            new = new[100 * low >= SIMILAR * high]
-            alike = (keys[new, 1:] == keys[new + gap, 1:]).mean(axis=1)
-            good = alike >= LIKELY
-            found.append((nodes[new[good]], nodes[new[good] + gap], alike[good]))
-        if found:
-            a, b, alike = (np.concatenate(x) for x in zip(*found))
-            kept = _needed(a, b, alike)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[kept]), pa.array(np.maximum(a, b)[kept])], names=["a", "b"])
-        keys, nodes, sizes = keys[-NEIGHBOURS:], nodes[-NEIGHBOURS:], sizes[-NEIGHBOURS:]
+        likely &= (100 * sizes[:, None] >= SIMILAR * sizes) & (100 * sizes >= SIMILAR * sizes[:, None])
+        kept, open_pairs = np.zeros_like(likely), likely
+        if nearest == NEAREST:
+            tree, kept = _trees(likely & (alike >= SURE * HASHES))
+            open_pairs = likely & (tree[:, None] != tree)
+        asking = np.flatnonzero(open_pairs.any(axis=1))
+        if nearest < len(nodes):
+            ranked = np.where(open_pairs[asking], alike[asking], 0)
+            best = np.argpartition(ranked, len(nodes) - nearest, axis=1)[:, -nearest:]
+            kept[asking[:, None], best] |= open_pairs[asking[:, None], best]
+        else:
+            kept |= open_pairs
+        kept |= kept.T
+        a, b = np.nonzero(np.triu(kept))
+        later = nodes[(likely & ~kept).any(axis=1)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(nodes[a], later)), pa.array(np.append(nodes[b], later))], names=["a", "b"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,18 +199,31 @@ def _grouped(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"))
     nodes = saved(spark, nodes, "nodes")
 
-    rows = nodes.select("node", "n_shingles", "signature").mapInArrow(_orders, "key binary, node long, n_shingles long")
-    tasks = max(1, min(shuffle_partitions(spark), nodes.count() * ORDERS // (64 * NEIGHBOURS)))
-    near = rows.repartitionByRange(tasks, "key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long")
-    pairs = saved(spark, near.distinct(), "pairs")
-    groups = components(spark, _links(docs, pairs)).toDF("node", "component")
-
+    groups = _connected(spark, docs, nodes)
     placed = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
     first = placed.groupBy("component").agg(first).select("component", F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
     return signed.drop("signature"), placed.join(first, "component").select("node", "first_id", "first_node")
 
 
+def _connected(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The component of each node that is similar to any other."""
+    groups = spark.createDataFrame([], "node long, component long")
+    rest, nearest = nodes.withColumn("component", F.col("node")), NEAREST
+    while True:
+        near = _cells(rest).repartition("cell").sortWithinPartitions("cell")
+        near = near.mapInArrow(lambda batches, nearest=nearest: _candidates(batches, nearest), "a long, b long")
+        pairs = saved(spark, near.distinct(), "pairs")
+        links = saved(spark, _links(docs, pairs.where("a <> b")), "links")
+        if not links.isEmpty():
+            groups = components(spark, links.unionByName(groups.toDF("a", "b"))).toDF("node", "component")
+        later = pairs.where("a = b").select(F.col("a").alias("node"))
+        if later.isEmpty():
+            return groups
+        rest = nodes.join(later, "node", "left_semi").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        nearest *= MORE
+
+
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes that are similar by their full shingle sets."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -60,6 +60,19 @@ def test_odd_tables(spark):
     assert neardup.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def changed(words, places, name):
+    return [f"{name}at{k}" if k in places else w for k, w in enumerate(words)]
+
+
+def test_copies_that_only_their_original_joins(spark):
+    rng = random.Random(4)
+    first = [f"w{k}" for k in range(200)]
+    places = lambda: {40 * j + rng.randint(5, 34) for j in range(5)}  # 0.77 alike the original, 0.6 each other
+    rows = [(0, " ".join(first))] + [(k, " ".join(changed(first, places(), f"c{k}"))) for k in range(1, 2501)]
+    groups = neardup.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.where("component_id <> 0").count() == 0
+
+
 def test_one_row_of_each_group_stays_and_keeps_its_text(spark):
     text = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
     rows = [(1, text(1)), (1, text(1)), (2, text(2)), (3, text(2) + " more"), (None, text(3)), (None, text(3)), (None, text(4)), (4, text(5)), (4, text(6)), (5, None), (5, None)]
