@@ -8,8 +8,8 @@ confirmed on the full shingle sets.
 
 Near copies of one text are alike in every combination, and confirming a few pairs
 of each document usually joins them all. So only the most alike pairs are confirmed
-at first. Pairs that were put off come again for as long as their documents are in
-different groups, until none is left.
+at first. Documents with pairs that were put off then meet once more with their full
+shingle sets, and all likely pairs that are still in different groups are compared.
 
 Documents with equal sets are one node from the start, so a text that has
 thousands of copies is compared once.
@@ -39,7 +39,6 @@ TOGETHER = 128  # documents to compare at once, from several small cells
 LIKELY = 0.6  # share of equal hashes from which a pair is confirmed; 0.75 minus four standard deviations
 SURE = 0.88  # share from which it is similar almost surely
 NEAREST = 8  # pairs of each document in a cell that are confirmed at first
-MORE = 16  # times as many in each further round
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -93,7 +92,7 @@ def _cells(nodes: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("order", "start", F.least(part, k), F.greatest(part, k)))
     cells = F.when(F.col("parts").isNull(), F.array(F.xxhash64("order", "start"))).otherwise(meets)
-    return rows.select("node", "component", "n_shingles", "signature", F.explode(cells).alias("cell"))
+    return rows.select(*nodes.columns, F.explode(cells).alias("cell")).repartition("cell").sortWithinPartitions("cell")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -141,37 +140,62 @@ def _trees(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tree, kept
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of different components: the ``nearest`` of each node. A node with pairs put off is paired with itself.
+def _likely(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different nodes of ``rows``, a row of each, their equal hashes, and which are likely similar but of different components."""
+    nodes, at = np.unique(rows["node"].to_numpy(), return_index=True)
+    component, sizes = rows["component"].to_numpy()[at], rows["n_shingles"].to_numpy()[at]
+    alike = equal_hashes(np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)[at])
+    likely = alike >= LIKELY * HASHES
+    likely &= component[:, None] != component
+    if likely.any():
+        likely &= (100 * sizes[:, None] >= SIMILAR * sizes) & (100 * sizes >= SIMILAR * sizes[:, None])
+    return nodes, at, alike, likely
+
 
-    In the first round, pairs that are surely similar join their nodes, and further pairs between those are put off.
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most alike likely pairs of each node. A node with pairs put off is paired with itself.
+
+    Pairs that are surely similar join their nodes; further pairs between those are put off.
     """
     for rows in _whole_cells(batches):
-        nodes, at = np.unique(rows["node"].to_numpy(), return_index=True)
-        component, sizes = rows["component"].to_numpy()[at], rows["n_shingles"].to_numpy()[at]
-        alike = equal_hashes(np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)[at])
-        likely = alike >= LIKELY * HASHES
-        likely &= component[:, None] != component
+        nodes, _, alike, likely = _likely(rows)
         if not likely.any():
             continue
-        likely &= (100 * sizes[:, None] >= SIMILAR * sizes) & (100 * sizes >= SIMILAR * sizes[:, None])
-        kept, open_pairs = np.zeros_like(likely), likely
-        if nearest == NEAREST:
-            tree, kept = _trees(likely & (alike >= SURE * HASHES))
-            open_pairs = likely & (tree[:, None] != tree)
-        asking = np.flatnonzero(open_pairs.any(axis=1))
-        if nearest < len(nodes):
-            ranked = np.where(open_pairs[asking], alike[asking], 0)
-            best = np.argpartition(ranked, len(nodes) - nearest, axis=1)[:, -nearest:]
-            kept[asking[:, None], best] |= open_pairs[asking[:, None], best]
+        tree, kept = _trees(likely & (alike >= SURE * HASHES))
+        others = likely & (tree[:, None] != tree)
+        asking = np.flatnonzero(others.any(axis=1))
+        if NEAREST < len(nodes):
+            best = np.argpartition(np.where(others[asking], alike[asking], 0), len(nodes) - NEAREST, axis=1)[:, -NEAREST:]
+            kept[asking[:, None], best] |= others[asking[:, None], best]
         else:
-            kept |= open_pairs
+            kept |= others
         kept |= kept.T
         a, b = np.nonzero(np.triu(kept))
         later = nodes[(likely & ~kept).any(axis=1)]
         yield pa.RecordBatch.from_arrays([pa.array(np.append(nodes[a], later)), pa.array(np.append(nodes[b], later))], names=["a", "b"])
 
 
+def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between components, from all likely pairs by their full shingle sets; just enough to connect what they link."""
+    for rows in _whole_cells(batches):
+        nodes, at, _, likely = _likely(rows)
+        asking = np.flatnonzero(likely.any(axis=1))
+        if not len(asking):
+            continue
+        packed = rows["shingles"].take(pa.array(at[asking])).to_pylist()
+        sizes = np.array([len(x) // 8 for x in packed])
+        codes = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True)[1]
+        first = np.cumsum(sizes) - sizes
+        linked, own = likely[np.ix_(asking, asking)], np.zeros(len(codes), dtype=bool)
+        for k, (begin, size) in enumerate(zip(first.tolist(), sizes.tolist())):
+            own[codes[begin : begin + size]] = True
+            shared = np.add.reduceat(own[codes], first, dtype=np.int64)
+            linked[k] &= 100 * shared >= SIMILAR * (size + sizes - shared)
+            own[codes[begin : begin + size]] = False
+        a, b = np.nonzero(_trees(linked)[1])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[asking[a]]), pa.array(nodes[asking[b]])], names=["a", "b"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         packed = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"))], pa.binary())
@@ -208,31 +232,29 @@ def _grouped(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame
 
 def _connected(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The component of each node that is similar to any other."""
-    groups = spark.createDataFrame([], "node long, component long")
-    rest, nearest = nodes.withColumn("component", F.col("node")), NEAREST
-    while True:
-        near = _cells(rest).repartition("cell").sortWithinPartitions("cell")
-        near = near.mapInArrow(lambda batches, nearest=nearest: _candidates(batches, nearest), "a long, b long")
-        pairs = saved(spark, near.distinct(), "pairs")
-        links = saved(spark, _links(docs, pairs.where("a <> b")), "links")
-        if not links.isEmpty():
-            groups = components(spark, links.unionByName(groups.toDF("a", "b"))).toDF("node", "component")
-        later = pairs.where("a = b").select(F.col("a").alias("node"))
-        if later.isEmpty():
-            return groups
-        rest = nodes.join(later, "node", "left_semi").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        nearest *= MORE
-
-
-def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of nodes that are similar by their full shingle sets."""
+    near = _cells(nodes.select("node", F.col("node").alias("component"), "n_shingles", "signature"))
+    pairs = saved(spark, near.mapInArrow(_candidates, "a long, b long").distinct(), "pairs")
+    sets = saved(spark, _asked_sets(docs, pairs), "sets")  # whatever is put off has another pair here, too
+    first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
+    links = pairs.where("a <> b").join(first, "a").join(second, "b").select("a", "b", "x", "y")
+    groups = components(spark, links.mapInArrow(_confirmed, "a long, b long")).toDF("node", "component")
+
+    later = nodes.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi").join(groups, "node", "left")
+    later = later.withColumn("component", F.coalesce("component", "node")).join(sets, "node")
+    later = _cells(later.select("node", "component", "n_shingles", "signature", "shingles"))
+    links = saved(spark, later.mapInArrow(_remaining, "a long, b long").distinct(), "links")
+    if links.isEmpty():
+        return groups
+    return components(spark, links.unionByName(groups.toDF("a", "b"))).toDF("node", "component")
+
+
+def _asked_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The full shingle sets of all nodes in ``pairs``."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.select("text").mapInArrow(lambda batches: _numbered(batches, "text"), "node long, text string")
     # The list grows with the documents, so the plan does not depend on whether it happens to be small.
     texts = texts.join(asked.hint("merge"), "node").dropDuplicates(["node"])
-    sets = texts.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
-    first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
+    return texts.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from factloom.llm import components, neardup, substrings
@@ -73,6 +74,39 @@ def test_copies_that_only_their_original_joins(spark):
     assert groups.where("component_id <> 0").count() == 0
 
 
+def on_one_template(count):
+    """Texts 0.7 alike, with more alike pairs among them."""
+    template, texts = [f"w{k}" for k in range(300)], {}
+    for k in range(count):
+        rng = random.Random(k // 2)
+        own = changed(template, {50 * j + rng.randint(5, 44) for j in range(5)}, f"p{k // 2}")
+        rng = random.Random(1000 + k)
+        texts[k] = " ".join(changed(own, {60 * j + rng.randint(5, 54) for j in range(4)}, f"d{k}"))
+    return texts
+
+
+def test_pairs_among_documents_on_one_template(spark):
+    texts = on_one_template(200)
+    rows = neardup.near_duplicates(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == brute_force(texts)
+
+
+def test_pairs_put_off_are_compared_on_full_sets():
+    texts = on_one_template(100)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(texts), "text": list(texts.values())})
+    signed = next(neardup._signed(iter([batch])))
+    packed = [x.tobytes() for x in neardup.shingle_sets(batch.column("text"))]
+    columns = [batch.column("doc_id"), batch.column("doc_id"), signed["n_shingles"], signed["signature"], pa.array(packed), pa.array([7] * 100)]
+    rows = pa.RecordBatch.from_arrays(columns, names=["node", "component", "n_shingles", "signature", "shingles", "cell"])
+    group = {k: k for k in texts}
+    for links in neardup._remaining(iter([rows.slice(0, 30), rows.slice(30)])):
+        for a, b in zip(*(c.to_pylist() for c in links.columns)):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {k: new if g == old else g for k, g in group.items()}
+    wanted = {k: v[1] for k, v in brute_force(texts).items()}
+    assert group == wanted and len(set(wanted.values())) < 100
+
+
 def test_one_row_of_each_group_stays_and_keeps_its_text(spark):
     text = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
     rows = [(1, text(1)), (1, text(1)), (2, text(2)), (3, text(2) + " more"), (None, text(3)), (None, text(3)), (None, text(4)), (4, text(5)), (4, text(6)), (5, None), (5, None)]
