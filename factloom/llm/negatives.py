@@ -143,19 +143,22 @@ class Query:
     def read(self, segment: Segment, rows: np.ndarray) -> int:
         """Bring the results up to date with a segment, whose vectors are ``rows``; returns how many cells were read."""
         vector, highest, count = self.vector.astype(rows.dtype), max(r.high for r in self.results), 0
+        least = min(r.least for r in self.results)
         for upper, lower, begin, end in segment.visit(self.vector):
             slack = 1 + 1e-9 * abs(upper)  # bounds are rounded, scores are not
-            if all(upper + slack < r.least for r in self.results):
+            if upper + slack < least:
                 break
             if lower - slack > highest:
                 continue
             count += 1
+            scores = rows[begin:end] @ vector
+            if scores.max() < least:
+                continue
             ids, labels = segment.ids[begin:end], segment.labels[begin:end]
             chosen = ((labels == self.label) == self.same_label) & (ids != self.anchor)
-            scores = (rows[begin:end] @ vector)[chosen]
-            if len(scores) and scores.max() >= min(r.least for r in self.results):
-                for result in self.results:
-                    result.offer(ids[chosen], scores)
+            for result in self.results:
+                result.offer(ids[chosen], scores[chosen])
+            least = min(r.least for r in self.results)
         return count
 
 
