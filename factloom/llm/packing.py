@@ -56,7 +56,10 @@ def token_encoder(path: str):
     def encode(text: str) -> np.ndarray:
         if any(x in text for x in special):
             return np.array(exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-        return fast.encode_to_numpy(text, disallowed_special=())
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # its patterns give up on very long runs of white space
+            return np.array(exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     return encode
 

@@ -18,6 +18,12 @@ def test_ids_equal_the_tokenizer():
         assert encode(text or "").tolist() == exact.encode(text or "", add_special_tokens=False).ids
 
 
+def test_very_long_white_space():
+    exact, encode = Tokenizer.from_file(PATH), packing.token_encoder(PATH)
+    for text in ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]:
+        assert encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_fit_equals_a_plain_search(seed):
     random.seed(seed)
