@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from factloom.llm import html
 
 # Made-up pages for the test.
@@ -32,9 +36,46 @@ def test_scores_learned_from_other_pages(spark):
 
 
 def test_the_stretch_has_the_highest_sum():
-    scores = {"p": 1.0, "/p": 1.0, "i": 0.0}
-    assert html.main_text("<p>a b</p><i><p>c d e</p>", scores) == "a b\nc d e"
-    assert html.main_text("<p>a</p><i><i><i><p>c d e</p>", scores) == "c d e"
+    random.seed(1)
+    for _ in range(300):
+        scores = [random.randint(-4, 4) for _ in range(random.randint(0, 12))]
+        begin, end = html.best_stretch(scores)
+        sums = {(i, j): sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1)}
+        assert sums[begin, end] == max(sums.values())
+
+
+LONG = "words of somebody else " * 1500
+OTHER_PARTS = {
+    "comments after the article": f"<article><p>Own text here.</p></article><div class='comments'><p>{LONG}</p><p>Me too.</p></div>",
+    "comments in the article": f"<article><p>Own text here.</p><section id=comments><p>{LONG}</p></section></article>",
+    "footer with a paragraph": f"<article><p>Own text here.</p></article><footer><p>{LONG}</p></footer>",
+    "plain footer": f"<article><p>Own text here.</p></article><footer>{LONG}</footer>",
+    "advert inside": f"<article><p>Own text</p><aside class='advert'><p>{LONG}</p></aside><p>here.</p></article>",
+    "form inside": f"<article><p>Own text</p><form><p>{LONG}</p><input name=x></form><p>here.</p></article>",
+    "stray quote": '<article><p class="lead"">Own text here.</p></article><p title=">">other</p>',
+    "nameless blocks": f"<div class='x1'>{LONG}</div><article class='has-sidebar'><p>Own text here.</p></article><div class='x2'><p>{LONG}</p></div>",
+    "menu never closed": "<div class=menu>one two<article><p>Own text here.</p></article>",
+    "advert never closed": f"<article><p>Own text here.</p><div class=ad>{LONG}</article>",
+}
+
+
+@pytest.mark.parametrize("name", OTHER_PARTS)
+def test_other_parts_are_left_out(name):
+    scores = html.learn_scores([PAGE.format(b) for b in BODIES])
+    found = html.main_text(f"<html><head><title>Title</title></head><body>{OTHER_PARTS[name]}</body></html>", scores)
+    assert found.replace("\n", " ") == "Own text here."
+
+
+def test_lists_tables_and_quotes_in_the_article_stay():
+    scores = html.learn_scores([PAGE.format(b) for b in BODIES])
+    items = [f"item {k}" for k in range(40)]
+    body = f"<header><h1>Head</h1></header><ul>{''.join(f'<li>{x}' for x in items)}</ul><table><tr><td>a<td>b</table><blockquote>c</blockquote><p>d</p>"
+    assert html.main_text(PAGE.format(body), scores).split("\n") == ["Head", *items, "a", "b", "c", "d"]
+
+
+def test_broken_pages_take_little_time():
+    for part in ["<b>", "<div>", "<b></i>", "<div class=ad>", '<a href="', "<p", "</div>", "<li>x"]:
+        html.main_text(part * 100_000, {})
 
 
 def test_no_pages(spark):
