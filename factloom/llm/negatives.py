@@ -193,7 +193,7 @@ def search(
 
     def spread(df: DataFrame, own: int, other: int, task: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vec_id"), F.lit(own)).alias("mine")
-        return df.select("*", mine, F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias("theirs")).withColumn("task", F.expr(task))
+        return df.select("*", mine, F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias("theirs")).withColumn("task", F.expr(task).cast("int"))
 
     asked = spread(queries, groups, parts, f"mine * {parts} + theirs").withColumn("is_row", F.lit(False))
     stored = spread(rows, parts, groups, f"theirs * {parts} + mine").withColumn("is_row", F.lit(True))
@@ -201,7 +201,7 @@ def search(
     if "targets" not in both.columns:
         both = both.withColumn("targets", F.lit(None).cast("array<struct<id: bigint, score: bigint>>"))
     both = both.select("task", "is_row", "vec_id", "label", "embedding", "targets")
-    both = both.repartition(groups * parts, "task").sortWithinPartitions("task", "is_row")
+    both = both.repartitionById(groups * parts, "task").sortWithinPartitions("task", "is_row")
 
     def results_for(targets: list[dict] | None) -> list[Best]:
         if window is None:
