@@ -17,6 +17,7 @@ from ..functions.columns import as_date, day_range, ts_in_days
 from ..operators import bitmask, cumulative
 from ..sources.checks import assert_key
 from ..sources.schemas import HOSTS_CUMULATED, USERS_CUMULATED
+from ..sources.state import StateTable
 from ..sources.tables import materialize, new_table_root, read_partition, read_written, replace_days, replace_partitions, table_exists, upsert
 from .common import JAN_END, JAN_START, SPAN_END, SPAN_START, run_daily, stage_by_day, table, web_events
 
@@ -102,12 +103,13 @@ def users_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: s
 def user_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -> None:
     """One daily step: snapshot of ``day - 1`` plus the users active on ``day``; replaces partition ``day``.
 
-    ``active`` holds (user_id, date_active) rows; only those dated ``day`` are used.
+    ``active`` holds (user_id, date_active) rows; only those dated ``day`` are
+    used, and only they are shuffled.
     """
-    previous = read_partition(spark, path, USERS_CUMULATED, snapshot_date=day - dt.timedelta(days=1))
+    state = StateTable(spark, path, USERS_CUMULATED, "user_id", ["snapshot_date"])
     today = active.where(F.col("date_active") == F.lit(day)).select("user_id")
-    snap = cumulative.cumulate_step(previous, today, "user_id", day).select(*USERS_CUMULATED.fieldNames())
-    replace_days(snap, path, "snapshot_date", [day])
+    snap = cumulative.cumulate_step(state.read(snapshot_date=day - dt.timedelta(days=1)), today, "user_id", day)
+    state.replace(snap, snapshot_date=day)
 
 
 def run_user_steps(spark: SparkSession, events: DataFrame, path: str, start: dt.date, end: dt.date) -> list[dt.date]:
@@ -191,15 +193,14 @@ GROUP BY p.host, s.snapshot_date
 
 
 def host_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -> None:
-    """One daily host step, upserted on (host, snapshot_date).
+    """One daily host step: it holds every host of its day, so it replaces partition ``day``.
 
     ``active`` holds (host, date_active) rows; only those dated ``day`` are used.
     """
-    previous = read_partition(spark, path, HOSTS_CUMULATED, snapshot_date=day - dt.timedelta(days=1))
+    state = StateTable(spark, path, HOSTS_CUMULATED, "host", ["snapshot_date"])
     today = active.where(F.col("date_active") == F.lit(day)).select("host")
-    snap = cumulative.cumulate_step(previous, today, "host", day).select(*HOSTS_CUMULATED.fieldNames())
-    upsert(spark, snap, path, HOST_SNAPSHOT_KEY, ["snapshot_date"], HOSTS_CUMULATED, check_batch_key=False,
-           partitions=[{"snapshot_date": day}])
+    snap = cumulative.cumulate_step(state.read(snapshot_date=day - dt.timedelta(days=1)), today, "host", day)
+    state.replace(snap, snapshot_date=day)
 
 
 def hosts_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import day_range, ts_in_days, ts_on_day
 from ..operators import reduced
 from ..sources.schemas import ARRAY_METRICS, HOSTS_REDUCED
-from ..sources.tables import new_table_root, read_partition, read_written, replace_partitions, upsert
+from ..sources.state import StateTable
+from ..sources.tables import new_table_root, read_written, upsert
 from .common import JAN_END, JAN_START, SPAN_END, SPAN_START, run_daily, stage_by_day, web_events
 
 ARRAY_KEY = ["user_id", "month_start", "metric_name"]
@@ -110,16 +111,20 @@ def span_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_user_arrays(web_events(spark, data_dir), SPAN_START, SPAN_END)
 
 
+def _month_part(day: dt.date) -> dict:
+    """The partition that a day's step reads and replaces; the step holds every row of it."""
+    return {"month_start": day.replace(day=1), "metric_name": reduced.SITE_HITS}
+
+
 def user_array_step(spark: SparkSession, daily_hits: DataFrame, path: str, day: dt.date) -> None:
     """Advance the stored month arrays by ``day``: reads only that month's state.
 
     ``daily_hits`` holds (user_id, event_date, num_site_hits) rows; only those
     dated ``day`` are used.
     """
-    state = read_partition(spark, path, ARRAY_METRICS, month_start=day.replace(day=1), metric_name=reduced.SITE_HITS)
+    table, part = StateTable(spark, path, ARRAY_METRICS, "user_id", ARRAY_PARTITIONS), _month_part(day)
     daily = daily_hits.where(F.col("event_date") == F.lit(day))
-    step = reduced.reduce_step(state, daily, "user_id", day, HITS).select(*ARRAY_METRICS.fieldNames())
-    replace_partitions(step, path, ARRAY_PARTITIONS)  # the step holds every row of its month and metric
+    table.replace(reduced.reduce_step(table.read(**part), daily, "user_id", day, HITS), **part)
 
 
 def reduce_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -179,10 +184,9 @@ def host_array_step(spark: SparkSession, host_daily: DataFrame, path: str, day:
     ``host_daily`` holds (host, event_date, site_hits, distinct_users) rows;
     only those dated ``day`` are used.
     """
-    state = read_partition(spark, path, HOSTS_REDUCED, month_start=day.replace(day=1), metric_name=reduced.SITE_HITS)
+    table, part = StateTable(spark, path, HOSTS_REDUCED, "host", ARRAY_PARTITIONS), _month_part(day)
     daily = host_daily.where(F.col("event_date") == F.lit(day))
-    step = reduced.reduce_step(state, daily, "host", day, HOST_ARRAYS).select(*HOSTS_REDUCED.fieldNames())
-    replace_partitions(step, path, ARRAY_PARTITIONS)  # the step holds every row of its month and metric
+    table.replace(reduced.reduce_step(table.read(**part), daily, "host", day, HOST_ARRAYS), **part)
 
 
 def hosts_reduced_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

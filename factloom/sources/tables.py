@@ -21,7 +21,7 @@ import tempfile
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,11 +135,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def replace_days(df: DataFrame, path: str, column: str, days: list) -> None:
     """Replace the partitions of ``days``, also those for which ``df`` has no rows: they become empty."""
-    replace_partitions(df, path, [column])
-    written = {row[0] for row in df.select(column).distinct().collect()}  # at most one for each day
+    seen = Observation()  # notes the days while they are written, so that df is computed once
+    replace_partitions(df.observe(seen, F.collect_set(F.col(column).cast("string")).alias("days")), path, [column])
+    written = set(seen.get["days"])
     for day in days:
         part = f"{path.rstrip('/')}/{column}={day}"
-        if day not in written and table_exists(df.sparkSession, part):
+        if str(day) not in written and table_exists(df.sparkSession, part):
             df.drop(column).limit(0).write.mode("overwrite").parquet(part)
 
 
