@@ -87,3 +87,10 @@ def minutes_played(text: str | Column) -> Column:
 def contains_code(text: str, code: str) -> Column:
     """Case-sensitive substring test that is false, not null, for a null text."""
     return F.coalesce(F.col(text).contains(code), F.lit(False))
+
+
+def micros(ts: str | Column) -> Column:
+    """Microseconds since 1970 of a zone-free timestamp."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.unix_date(F.to_date(c)).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

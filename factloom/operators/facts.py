@@ -139,3 +139,49 @@ def team_season_records(games: DataFrame) -> DataFrame:
         F.sum("other").alias("points_against"),
         F.max("wins").alias("longest_win_streak"),
     )
+
+
+def player_team_stints(deduped: DataFrame) -> DataFrame:
+    """Each player's career as unbroken stays with one team.
+
+    ``deduped`` holds one row per game, team and player. A stint ends when the
+    player's next row, by date, game and team, is for another team.
+    """
+    in_order = Window.partitionBy("player_id").orderBy("game_date_est", "game_id", "team_id")
+    moved = ~F.col("team_id").eqNullSafe(F.lag("team_id").over(in_order))
+    rows = deduped.select("player_id", "game_date_est", "game_id", "team_id").withColumn("_moved", moved.cast("int"))
+    rows = rows.withColumn("stint_number", F.sum("_moved").over(in_order).cast("int"))
+    stints = rows.groupBy("player_id", "stint_number", "team_id").agg(
+        F.min("game_date_est").alias("first_game_date"), F.max("game_date_est").alias("last_game_date"), F.count(F.lit(1)).alias("num_games")
+    )
+    latest = F.col("stint_number") == F.max("stint_number").over(Window.partitionBy("player_id"))
+    return stints.withColumn("is_latest", latest)
+
+
+FAULT_KEY = ["game_id", "team_id", "player_id"]
+
+
+def box_score_faults(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Keys of box scores that can't be right, with their number of rows and the reasons in alphabetical order.
+
+    A missing number is no fault in a sum, and exact copies are none either.
+    """
+    known = dedupe_alike(games.select("game_id", "home_team_id", "visitor_team_id"), ["game_id"]).withColumn("_known", F.lit(True))
+    rows = details.join(known, "game_id", "left")
+    in_game = F.col("team_id").eqNullSafe(F.col("home_team_id")) | F.col("team_id").eqNullSafe(F.col("visitor_team_id"))
+    faults = {
+        "bad_minutes": ~F.col("min").rlike(r"\A[0-9]+:[0-9]+\z"),
+        "bad_points": F.col("pts") != 2 * F.col("fgm") + F.col("fg3m") + F.col("ftm"),
+        "bad_rebounds": F.col("reb") != F.col("oreb") + F.col("dreb"),
+        "unknown_game": F.col("_known").isNull(),
+        "wrong_team": F.col("_known").isNotNull() & ~in_game,
+    }
+    whole = F.struct(*[F.col(c) for c in details.columns if c not in FAULT_KEY])
+    keys = rows.groupBy(*FAULT_KEY).agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        (~F.min(whole).eqNullSafe(F.max(whole))).alias("conflicting_copies"),
+        *[F.max(F.coalesce(fault, F.lit(False))).alias(name) for name, fault in faults.items()],
+    )
+    names = sorted([*faults, "conflicting_copies"])
+    reasons = F.array_compact(F.array(*[F.when(F.col(name), F.lit(name)) for name in names]))
+    return keys.select(*FAULT_KEY, "num_rows", reasons.alias("reasons")).where(F.size("reasons") > 0)

@@ -255,3 +255,37 @@ def player_separation(details: DataFrame) -> DataFrame:
             found = found.join(earlier, "player_id", "left_anti")
         steps.append(materialize(spark, found.withColumn("steps", F.lit(len(steps)))))
     return reduce(DataFrame.unionByName, steps)
+
+
+def player_triangles(details: DataFrame) -> DataFrame:
+    """How many of each player's team-mates are team-mates of each other.
+
+    Players are linked if they stand in one game's rows of the same team. Each
+    link points from the player with fewer links to the one with more (the
+    larger id of equals). A triangle then has one player with two links out,
+    which finds it once; and few links lead out of any player, so even the
+    team-mates of the best-connected one are never all paired. Returns
+    player_id, num_teammates, num_triangles and closeness, the share of pairs of
+    team-mates that are linked (null with fewer than two).
+    """
+    spark = details.sparkSession
+    roster = ["game_id", "team_abbreviation"]
+    rows = details.select("player_id", *roster).dropna().distinct()
+    mates = rows.join(rows.withColumnRenamed("player_id", "mate_id"), roster).where("player_id < mate_id")
+    links = materialize(spark, mates.select("player_id", "mate_id").distinct())
+    ends = links.select(F.explode(F.array("player_id", "mate_id")).alias("player_id"))
+    degrees = materialize(spark, ends.groupBy("player_id").agg(F.count(F.lit(1)).alias("num_teammates")))
+
+    order = F.struct(F.col("num_teammates"), F.col("player_id"))
+    first, second = degrees.select("player_id", order.alias("a")), degrees.select(F.col("player_id").alias("mate_id"), order.alias("b"))
+    ranked = links.join(first, "player_id").join(second, "mate_id")
+    out = materialize(spark, ranked.select(F.least("a", "b")["player_id"].alias("low"), F.greatest("a", "b")["player_id"].alias("high")))
+    wedges = out.join(out.withColumnRenamed("high", "other"), "low").where("high < other")
+    known = links.select(F.col("player_id").alias("high"), F.col("mate_id").alias("other"))
+    triangles = wedges.join(known, ["high", "other"]).select(F.explode(F.array("low", "high", "other")).alias("player_id"))
+    counts = triangles.groupBy("player_id").agg(F.count(F.lit(1)).alias("num_triangles"))
+
+    players = details.select("player_id").where(F.col("player_id").isNotNull()).distinct()
+    found = players.join(degrees, "player_id", "left").join(counts, "player_id", "left").fillna(0, ["num_teammates", "num_triangles"])
+    pairs = F.col("num_teammates") * (F.col("num_teammates") - 1) / 2
+    return found.withColumn("closeness", F.when(pairs > 0, F.col("num_triangles") / pairs))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import event_day, month_start, ts_in_days
-from ..operators import cumulative, engagement, sessions
+from ..operators import cumulative, engagement, paths, sessions
 from .common import SPAN_END, SPAN_START, web_events
 
 CHURN_START = dt.date(2023, 2, 1)
@@ -154,3 +154,54 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
        arg_min(url, event_time) AS landing_url, arg_max(url, event_time) AS exit_url
 FROM numbered GROUP BY user_id, visit
 """
+
+
+SIGNUP_STEPS = {"entered_users": "/", "courses_users": "/courses", "signup_users": "/signup", "checkout_users": "/checkout/step-2"}
+
+
+def signup_funnel(spark: SparkSession, data_dir: str, within: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Per day on which users enter by the home page, how many get to courses, signup and checkout within a week."""
+    page = F.substring_index("url", "?", 1)
+    found = paths.funnel(web_events(spark, data_dir), "user_id", page, "event_time", list(SIGNUP_STEPS.values()), within)
+    return found.toDF("entry_date", *SIGNUP_STEPS)
+
+
+SIGNUP_FUNNEL_SQL = """
+WITH hits AS (SELECT DISTINCT user_id, split_part(url, '?', 1) AS page, event_time AS t FROM web_events WHERE user_id IS NOT NULL),
+home AS (SELECT user_id, t AS t1 FROM hits WHERE page = '/'),
+courses AS (
+  SELECT h.user_id, t1, min(x.t) AS t2 FROM home h
+  LEFT JOIN hits x ON x.user_id = h.user_id AND x.page = '/courses' AND x.t > t1 AND x.t <= t1 + INTERVAL 168 HOUR GROUP BY ALL
+),
+signup AS (
+  SELECT h.user_id, t1, t2, min(x.t) AS t3 FROM courses h
+  LEFT JOIN hits x ON x.user_id = h.user_id AND x.page = '/signup' AND x.t > t2 AND x.t <= t1 + INTERVAL 168 HOUR GROUP BY ALL
+),
+checkout AS (
+  SELECT h.user_id, t1, t2, t3, min(x.t) AS t4 FROM signup h
+  LEFT JOIN hits x ON x.user_id = h.user_id AND x.page = '/checkout/step-2' AND x.t > t3 AND x.t <= t1 + INTERVAL 168 HOUR GROUP BY ALL
+)
+SELECT CAST(t1 AS DATE) AS entry_date, count(DISTINCT user_id) AS entered_users,
+       count(DISTINCT CASE WHEN t2 IS NOT NULL THEN user_id END) AS courses_users,
+       count(DISTINCT CASE WHEN t3 IS NOT NULL THEN user_id END) AS signup_users,
+       count(DISTINCT CASE WHEN t4 IS NOT NULL THEN user_id END) AS checkout_users
+FROM checkout GROUP BY 1
+"""
+
+
+def attribute_anonymous_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page hits without a user, each with the user last seen on the same device."""
+    return paths.attribute_hits(web_events(spark, data_dir), "device_id", "user_id", "event_time")
+
+
+ATTRIBUTE_ANONYMOUS_HITS_SQL = """
+WITH unknown AS (
+  SELECT DISTINCT url, referrer, device_id, host, event_time FROM web_events WHERE user_id IS NULL AND device_id IS NOT NULL
+),
+seen AS (
+  SELECT device_id, event_time, min(user_id) AS user_id FROM web_events
+  WHERE user_id IS NOT NULL AND device_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT u.*, s.user_id AS attributed_user_id
+FROM unknown u ASOF LEFT JOIN seen s ON s.device_id = u.device_id AND u.event_time >= s.event_time
+"""

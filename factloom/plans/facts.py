@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import event_day
-from ..operators import dedupe, facts
+from ..operators import dedupe, facts, ratings
 from ..sources.checks import TableCheckError, duplicate_keys
 from ..sources.schemas import BOX_SCORE_COUNTS, FACT_GAME_DETAILS, FACT_KEY, GAME_DETAILS, WEB_EVENTS
 from ..sources.tables import clustered, materialize, new_table_root, overwrite_table, read_written, replace_partitions
@@ -204,3 +206,82 @@ SELECT s.season, s.team_id, count(*) AS num_games, count(*) FILTER (won) AS wins
        coalesce((SELECT max(n) FROM streaks k WHERE k.season = s.season AND k.team_id = s.team_id), 0) AS longest_win_streak
 FROM sides s GROUP BY s.season, s.team_id
 """
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each season's teams by their results, weighted by the strength of the teams they played."""
+    decided = table(spark, data_dir, "games").where(F.col("home_team_wins").isNotNull()).dropDuplicates(["game_id"])
+    home, away, home_won = F.col("team_id_home"), F.col("team_id_away"), F.col("home_team_wins") == 1
+    results = decided.select("season", F.when(home_won, home).otherwise(away).alias("winner"), F.when(home_won, away).otherwise(home).alias("loser"))
+    return ratings.ratings(results, "season", "winner", "loser").withColumnRenamed("entity", "team_id")
+
+
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's unbroken stays with one team, with their first and last game."""
+    deduped = facts.dedupe_game_details(table(spark, data_dir, "game_details"), table(spark, data_dir, "games"))
+    columns = ["player_id", "stint_number", "team_id", "first_game_date", "last_game_date", "num_games", "is_latest"]
+    return facts.player_team_stints(deduped).select(*columns)
+
+
+PLAYER_TEAM_STINTS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT d.player_id, d.team_id, d.game_id, g.game_date_est FROM game_details d JOIN games g ON g.game_id = d.game_id
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date_est, game_id, team_id)
+          - row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date_est, game_id) AS run
+  FROM rows
+),
+stints AS (
+  SELECT player_id, team_id, min((game_date_est, game_id, team_id)) AS first_row, min(game_date_est) AS first_game_date,
+         max(game_date_est) AS last_game_date, count(*) AS num_games
+  FROM numbered GROUP BY player_id, team_id, run
+),
+ordered AS (SELECT *, CAST(row_number() OVER (PARTITION BY player_id ORDER BY first_row) AS INTEGER) AS stint_number FROM stints)
+SELECT player_id, stint_number, team_id, first_game_date, last_game_date, num_games,
+       stint_number = max(stint_number) OVER (PARTITION BY player_id) AS is_latest
+FROM ordered
+"""
+
+
+def screen_box_scores(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Set aside every player's game that can't be right.
+
+    The rows of faulty keys go to ``{table_root}/quarantine`` with their reasons,
+    all others to ``{table_root}/screened``, from which facts can be loaded.
+    Returns the faulty keys.
+    """
+    root = table_root or new_table_root(spark, "screen_box_scores")
+    details = table(spark, data_dir, "game_details")
+    found = materialize(spark, facts.box_score_faults(details, table(spark, data_dir, "games")))
+    same_key = reduce(lambda a, b: a & b, [details[c].eqNullSafe(found[c]) for c in facts.FAULT_KEY])
+    overwrite_table(details.join(found, same_key).select(*[details[c] for c in details.columns], "reasons"), f"{root}/quarantine")
+    overwrite_table(details.join(found, same_key, "left_anti"), f"{root}/screened")
+    return found
+
+
+SCREEN_BOX_SCORES_SQL = """
+WITH g AS (SELECT DISTINCT game_id, home_team_id, visitor_team_id FROM games),
+rows AS (
+  SELECT d.*, count(*) OVER (PARTITION BY d.game_id, d.team_id, d.player_id) AS num_rows, g.game_id IS NULL AS unknown,
+         d.team_id NOT IN (g.home_team_id, g.visitor_team_id) AS elsewhere
+  FROM game_details d LEFT JOIN g ON g.game_id = d.game_id
+),
+versions AS (
+  SELECT game_id, team_id, player_id, count(*) AS n FROM (SELECT DISTINCT * FROM game_details) GROUP BY ALL
+),
+faults AS (
+  SELECT game_id, team_id, player_id, num_rows, unnest([
+    CASE WHEN NOT regexp_full_match("min", '[0-9]+:[0-9]+') THEN 'bad_minutes' END,
+    CASE WHEN pts <> 2 * fgm + fg3m + ftm THEN 'bad_points' END,
+    CASE WHEN reb <> oreb + dreb THEN 'bad_rebounds' END,
+    CASE WHEN unknown THEN 'unknown_game' END,
+    CASE WHEN NOT unknown AND elsewhere THEN 'wrong_team' END]) AS reason
+  FROM rows
+  UNION ALL
+  SELECT r.game_id, r.team_id, r.player_id, r.num_rows, 'conflicting_copies'
+  FROM rows r JOIN versions v ON v.game_id = r.game_id AND v.team_id = r.team_id AND v.player_id = r.player_id WHERE v.n > 1
+)
+SELECT game_id, team_id, player_id, any_value(num_rows) AS num_rows, list(DISTINCT reason ORDER BY reason) AS reasons
+FROM faults WHERE reason IS NOT NULL GROUP BY game_id, team_id, player_id
+"""

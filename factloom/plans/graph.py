@@ -244,3 +244,25 @@ def edge_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDGE_TYPE_COUNTS_SQL = _GRAPH + "SELECT edge_type, count(*) AS count FROM e GROUP BY edge_type"
+
+
+def player_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close-knit each player's circle is: team-mates, and links among them."""
+    return graph.player_triangles(table(spark, data_dir, "game_details"))
+
+
+PLAYER_TRIANGLES_SQL = """
+WITH r AS (SELECT DISTINCT player_id, game_id, team_abbreviation FROM game_details WHERE team_abbreviation IS NOT NULL),
+links AS (
+  SELECT DISTINCT a.player_id AS p, b.player_id AS q
+  FROM r a JOIN r b ON a.game_id = b.game_id AND a.team_abbreviation = b.team_abbreviation AND a.player_id <> b.player_id
+),
+mates AS (SELECT p, count(*) AS n FROM links GROUP BY p),
+closed AS (
+  SELECT a.p, count(*) AS n FROM links a JOIN links b ON a.p = b.p AND a.q < b.q JOIN links c ON c.p = a.q AND c.q = b.q GROUP BY a.p
+)
+SELECT x.player_id, coalesce(m.n, 0) AS num_teammates, coalesce(c.n, 0) AS num_triangles,
+       CASE WHEN m.n > 1 THEN coalesce(c.n, 0) / (m.n * (m.n - 1) / 2) END AS closeness
+FROM (SELECT DISTINCT player_id FROM game_details) x
+LEFT JOIN mates m ON m.p = x.player_id LEFT JOIN closed c ON c.p = x.player_id
+"""

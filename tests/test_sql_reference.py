@@ -35,6 +35,11 @@ SET_BASED = [
     (engagement.user_growth_accounting, engagement.USER_GROWTH_ACCOUNTING_SQL),
     (engagement.user_sessions, engagement.USER_SESSIONS_SQL),
     (facts.team_season_records, facts.TEAM_SEASON_RECORDS_SQL),
+    (facts.player_team_stints, facts.PLAYER_TEAM_STINTS_SQL),
+    (facts.screen_box_scores, facts.SCREEN_BOX_SCORES_SQL),
+    (graph.player_triangles, graph.PLAYER_TRIANGLES_SQL),
+    (engagement.signup_funnel, engagement.SIGNUP_FUNNEL_SQL),
+    (engagement.attribute_anonymous_hits, engagement.ATTRIBUTE_ANONYMOUS_HITS_SQL),
     (activity.roll_over_user_activity, activity.ROLL_OVER_USER_ACTIVITY_SQL),
     (facts.dedupe_web_events, facts.DEDUPE_WEB_EVENTS_SQL),
     (facts.load_web_events, facts.LOAD_WEB_EVENTS_SQL),
