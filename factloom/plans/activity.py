@@ -93,10 +93,12 @@ snaps AS (
 USERS_CUMULATED_SQL = _PAIRS_JAN + "SELECT user_id, dates_active, snapshot_date FROM snaps"
 
 
-def users_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Build January 2023 user snapshots one day at a time from the previous day's snapshot."""
+def users_cumulated_daily_step(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Build user snapshots one day at a time from the previous day's snapshot, for January 2023 by default."""
     root = table_root or new_table_root(spark, "users_cumulated_daily")
-    run_user_steps(spark, web_events(spark, data_dir), f"{root}/users_cumulated", JAN_START, JAN_END)
+    run_user_steps(spark, web_events(spark, data_dir), f"{root}/users_cumulated", start, end)
     return read_written(spark, f"{root}/users_cumulated", USERS_CUMULATED)
 
 
@@ -158,18 +160,20 @@ def restate_user_snapshots(
 RESTATE_USERS_CUMULATED_SQL = USERS_CUMULATED_SQL + " WHERE snapshot_date >= DATE '2023-01-20'"
 
 
-def build_hosts_cumulated(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
-    snaps = cumulative.cumulate_range(host_days(events), "host", JAN_START, JAN_END).select(
-        *HOSTS_CUMULATED.fieldNames()
-    )
+def build_hosts_cumulated(
+    spark: SparkSession, events: DataFrame, path: str, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    snaps = cumulative.cumulate_range(host_days(events, start, end), "host", start, end).select(*HOSTS_CUMULATED.fieldNames())
     upsert(spark, snaps, path, HOST_SNAPSHOT_KEY, ["snapshot_date"], HOSTS_CUMULATED)
     return read_written(spark, path, HOSTS_CUMULATED)
 
 
-def hosts_cumulated(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Daily cumulative host snapshots for January 2023 (hits with a user and a host)."""
+def hosts_cumulated(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Daily cumulative host snapshots for a range of days, January 2023 by default (hits with a user and a host)."""
     root = table_root or new_table_root(spark, "hosts_cumulated")
-    return build_hosts_cumulated(spark, web_events(spark, data_dir), f"{root}/hosts_cumulated")
+    return build_hosts_cumulated(spark, web_events(spark, data_dir), f"{root}/hosts_cumulated", start, end)
 
 
 _HOST_PAIRS_JAN = """
@@ -203,8 +207,10 @@ def host_step(spark: SparkSession, active: DataFrame, path: str, day: dt.date) -
     state.replace(snap, snapshot_date=day)
 
 
-def hosts_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Build January 2023 host snapshots one day at a time, upserting each day."""
+def hosts_cumulated_daily_step(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Build host snapshots one day at a time, replacing each day, for January 2023 by default."""
     root = table_root or new_table_root(spark, "hosts_cumulated_daily")
     path = f"{root}/hosts_cumulated"
     events = web_events(spark, data_dir)
@@ -214,7 +220,7 @@ def hosts_cumulated_daily_step(spark: SparkSession, data_dir: str, table_root: s
         staged = stage_by_day(spark, active, "date_active", "hosts_cumulated_input")
         return lambda d: host_step(spark, staged, path, d)
 
-    run_daily(spark, day_range(JAN_START, JAN_END), make_step, f"{path}_progress")
+    run_daily(spark, day_range(start, end), make_step, f"{path}_progress")
     return read_written(spark, path, HOSTS_CUMULATED)
 
 

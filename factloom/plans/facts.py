@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import event_day
-from ..operators import dedupe, facts, ratings
+from ..operators import dedupe, facts, layout, ratings
 from ..sources.checks import TableCheckError, duplicate_keys
 from ..sources.schemas import BOX_SCORE_COUNTS, FACT_GAME_DETAILS, FACT_KEY, GAME_DETAILS, WEB_EVENTS
 from ..sources.tables import clustered, materialize, new_table_root, overwrite_table, read_written, replace_partitions
@@ -285,3 +285,13 @@ faults AS (
 SELECT game_id, team_id, player_id, any_value(num_rows) AS num_rows, list(DISTINCT reason ORDER BY reason) AS reasons
 FROM faults WHERE reason IS NOT NULL GROUP BY game_id, team_id, player_id
 """
+
+
+def cluster_web_events(spark: SparkSession, data_dir: str, table_root: str | None = None, files: int | None = None) -> DataFrame:
+    """Store the page hits in one layout in which a search for a user, a host or a stretch of time skips most files."""
+    path = f"{table_root or new_table_root(spark, 'clustered_web_events')}/web_events"
+    layout.write_clustered(web_events(spark, data_dir), path, ["user_id", "host", "event_time"], files)
+    return read_written(spark, path, WEB_EVENTS)
+
+
+CLUSTER_WEB_EVENTS_SQL = "SELECT * FROM web_events"

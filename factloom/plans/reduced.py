@@ -55,11 +55,13 @@ def build_user_arrays(events: DataFrame, start: dt.date, end: dt.date) -> DataFr
     return reduced.count_arrays(events, "user_id", "event_time", start, end).select(*ARRAY_METRICS.fieldNames())
 
 
-def user_array_metrics(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """January 2023 hit arrays, one 31-element row per user, upserted by (user, month, metric)."""
+def user_array_metrics(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Hit arrays per user and month, for January 2023 by default, upserted by (user, month, metric)."""
     root = table_root or new_table_root(spark, "user_array_metrics")
     path = f"{root}/array_metrics"
-    arrays = build_user_arrays(web_events(spark, data_dir), JAN_START, JAN_END)
+    arrays = build_user_arrays(web_events(spark, data_dir), start, end)
     upsert(spark, arrays, path, ARRAY_KEY, ARRAY_PARTITIONS, ARRAY_METRICS)
     return read_written(spark, path, ARRAY_METRICS)
 
@@ -94,16 +96,20 @@ USER_ARRAY_METRICS_SQL = _array_sql("2023-01-01", "2023-01-31") + "SELECT * FROM
 USER_ARRAY_METRICS_SPAN_SQL = _array_sql("2023-01-01", "2023-03-31") + "SELECT * FROM arr"
 
 
-def build_span_arrays(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
-    arrays = build_user_arrays(events, SPAN_START, SPAN_END)
+def build_span_arrays(
+    spark: SparkSession, events: DataFrame, path: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END
+) -> DataFrame:
+    arrays = build_user_arrays(events, start, end)
     upsert(spark, arrays, path, ARRAY_KEY, ARRAY_PARTITIONS, ARRAY_METRICS, check_batch_key=False)
     return read_written(spark, path, ARRAY_METRICS)
 
 
-def user_array_metrics_span(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+def user_array_metrics_span(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = SPAN_START, end: dt.date = SPAN_END
+) -> DataFrame:
     """Hit arrays per user and month over the whole span, across month ends."""
     root = table_root or new_table_root(spark, "user_array_metrics_span")
-    return build_span_arrays(spark, web_events(spark, data_dir), f"{root}/array_metrics")
+    return build_span_arrays(spark, web_events(spark, data_dir), f"{root}/array_metrics", start, end)
 
 
 def span_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +133,9 @@ def user_array_step(spark: SparkSession, daily_hits: DataFrame, path: str, day:
     table.replace(reduced.reduce_step(table.read(**part), daily, "user_id", day, HITS), **part)
 
 
-def reduce_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+def reduce_daily_step(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = SPAN_START, end: dt.date = SPAN_END
+) -> DataFrame:
     """Build the span's month arrays one day at a time from the stored month state.
 
     The remaining days' hits per user and day are counted in one pass and
@@ -142,28 +150,35 @@ def reduce_daily_step(spark: SparkSession, data_dir: str, table_root: str | None
         staged = stage_by_day(spark, hits, "event_date", "array_metrics_input")
         return lambda d: user_array_step(spark, staged, path, d)
 
-    run_daily(spark, day_range(SPAN_START, SPAN_END), make_step, f"{path}_progress")
+    run_daily(spark, day_range(start, end), make_step, f"{path}_progress")
     return read_written(spark, path, ARRAY_METRICS)
 
 
 REDUCE_DAILY_STEP_SQL = USER_ARRAY_METRICS_SPAN_SQL
 
 
-def build_host_arrays(events: DataFrame) -> DataFrame:
-    daily = reduced.host_daily_metrics(events.where(ts_in_days("event_time", JAN_START, JAN_END)))
-    return reduced.reduce_range(daily, "host", "event_date", HOST_ARRAYS, JAN_START, JAN_END).select(
+def build_host_arrays(events: DataFrame, start: dt.date = JAN_START, end: dt.date = JAN_END) -> DataFrame:
+    daily = reduced.host_daily_metrics(events.where(ts_in_days("event_time", start, end)))
+    return reduced.reduce_range(daily, "host", "event_date", HOST_ARRAYS, start, end).select(
         *HOSTS_REDUCED.fieldNames()
     )
 
 
-def hosts_reduced_activity(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Per host, January 2023 arrays of daily distinct users and daily hits, aligned by day."""
-    root = table_root or new_table_root(spark, "hosts_reduced_activity")
-    path = f"{root}/hosts_reduced_activity"
-    upsert(spark, build_host_arrays(web_events(spark, data_dir)), path, HOST_ARRAY_KEY, ARRAY_PARTITIONS, HOSTS_REDUCED)
+def write_host_arrays(
+    spark: SparkSession, events: DataFrame, path: str, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    upsert(spark, build_host_arrays(events, start, end), path, HOST_ARRAY_KEY, ARRAY_PARTITIONS, HOSTS_REDUCED)
     return read_written(spark, path, HOSTS_REDUCED)
 
 
+def hosts_reduced_activity(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Per host and month, arrays of daily distinct users and daily hits, aligned by day, for January 2023 by default."""
+    root = table_root or new_table_root(spark, "hosts_reduced_activity")
+    return write_host_arrays(spark, web_events(spark, data_dir), f"{root}/hosts_reduced_activity", start, end)
+
+
 HOSTS_REDUCED_ACTIVITY_SQL = _HOST_DAILY + """,
 jan AS (SELECT * FROM hd WHERE event_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'),
 days AS (
@@ -189,8 +204,10 @@ def host_array_step(spark: SparkSession, host_daily: DataFrame, path: str, day:
     table.replace(reduced.reduce_step(table.read(**part), daily, "host", day, HOST_ARRAYS), **part)
 
 
-def hosts_reduced_daily_step(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Build the January host arrays one day at a time, upserting each day.
+def hosts_reduced_daily_step(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, start: dt.date = JAN_START, end: dt.date = JAN_END
+) -> DataFrame:
+    """Build the host arrays one day at a time, for January 2023 by default.
 
     Each day's host metrics depend on that day's hits only, so they are
     computed for all remaining days in one pass and staged by day.
@@ -204,7 +221,7 @@ def hosts_reduced_daily_step(spark: SparkSession, data_dir: str, table_root: str
         staged = stage_by_day(spark, metrics, "event_date", "hosts_reduced_input")
         return lambda d: host_array_step(spark, staged, path, d)
 
-    run_daily(spark, day_range(JAN_START, JAN_END), make_step, f"{path}_progress")
+    run_daily(spark, day_range(start, end), make_step, f"{path}_progress")
     return read_written(spark, path, HOSTS_REDUCED)
 
 

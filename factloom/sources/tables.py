@@ -2,7 +2,7 @@
 
 Tables are plain Parquet directories. Keyed writes follow three patterns:
 
-* ``overwrite_table``: a rebuild replaces the whole table.
+* ``overwrite_table``: a rebuild replaces the whole table; a failed one leaves the old partitions.
 * ``replace_partitions``: dynamic partition overwrite; only the partitions
   present in the new rows are replaced, each at job commit.
 * ``upsert``: rows whose key is in the batch are replaced, every other row is
@@ -116,11 +116,40 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType, **value
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Rebuild: replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Rebuild: replace the whole table at ``path``.
+
+    The new rows of a partitioned table are complete before any old partition
+    goes, so a rebuild that fails leaves the old table readable. Partitions
+    without new rows are emptied last. A table without partitions is replaced
+    as a whole; write it to a new place and publish that (see ``versions``) if
+    readers must not notice.
+    """
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return
+    replace_listed(df, path, partition_by, partitions_of(df.sparkSession, path, partition_by))
+
+
+def _values(partition_by: list[str]) -> F.Column:
+    return F.array(*[F.col(c).cast("string") for c in partition_by])
+
+
+def partitions_of(spark: SparkSession, path: str, partition_by: list[str]) -> list[tuple]:
+    """The partitions of a table as text, one for each folder."""
+    if not table_exists(spark, path):
+        return []
+    return [tuple(r[0]) for r in spark.read.parquet(path).select(_values(partition_by)).distinct().collect()]
+
+
+def replace_listed(df: DataFrame, path: str, partition_by: list[str], listed: list[tuple]) -> None:
+    """Replace the partitions of ``df`` and empty those ``listed`` for which it has no rows. ``df`` is computed once."""
+    seen = Observation()  # notes the partitions while they are written
+    replace_partitions(df.observe(seen, F.collect_set(_values(partition_by)).alias("parts")), path, partition_by)
+    written = {tuple(r) for r in seen.get["parts"]}
+    for values in listed:
+        folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values))
+        if values not in written and table_exists(df.sparkSession, f"{path.rstrip('/')}/{folder}"):
+            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -135,13 +164,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def replace_days(df: DataFrame, path: str, column: str, days: list) -> None:
     """Replace the partitions of ``days``, also those for which ``df`` has no rows: they become empty."""
-    seen = Observation()  # notes the days while they are written, so that df is computed once
-    replace_partitions(df.observe(seen, F.collect_set(F.col(column).cast("string")).alias("days")), path, [column])
-    written = set(seen.get["days"])
-    for day in days:
-        part = f"{path.rstrip('/')}/{column}={day}"
-        if str(day) not in written and table_exists(df.sparkSession, part):
-            df.drop(column).limit(0).write.mode("overwrite").parquet(part)
+    replace_listed(df, path, [column], [(str(day),) for day in days])
 
 
 def upsert(

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from factloom.plans import activity, engagement, facts, graph, maps, reduced
+from factloom.plans import activity, engagement, facts, graph, maintenance, maps, reduced
 from factloom.streaming import jobs as streaming
 
 from compare import assert_same
@@ -37,6 +37,8 @@ SET_BASED = [
     (facts.team_season_records, facts.TEAM_SEASON_RECORDS_SQL),
     (facts.player_team_stints, facts.PLAYER_TEAM_STINTS_SQL),
     (facts.screen_box_scores, facts.SCREEN_BOX_SCORES_SQL),
+    (facts.cluster_web_events, facts.CLUSTER_WEB_EVENTS_SQL),
+    (maintenance.rebuild_activity_tables, maintenance.REBUILD_ACTIVITY_TABLES_SQL),
     (graph.player_triangles, graph.PLAYER_TRIANGLES_SQL),
     (engagement.signup_funnel, engagement.SIGNUP_FUNNEL_SQL),
     (engagement.attribute_anonymous_hits, engagement.ATTRIBUTE_ANONYMOUS_HITS_SQL),
