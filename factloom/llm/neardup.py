@@ -1,8 +1,12 @@
 """Group documents that share most of their five-word shingles.
 
-Min-hashes find the candidates. Each document has a signature of 128 one-byte
-min-hashes. In each of several orders, documents with the same first hashes meet
-in a cell, where all their signatures are compared. A crowded cell is split into
+An LSH forest finds the candidates. Each document has a signature of 128 one-byte
+min-hashes. Signatures are sorted in several orders, each starting at another
+hash; documents whose longest common prefix is long enough meet in a cell,
+where all their signatures are compared. How long it must be differs from region
+to region: where many unrelated documents share a prefix, cells go deeper, so the
+work for a document stays the same as the table grows. Where copies of one text
+crowd a cell, more depth would only part some of them. Such a cell is split into
 parts, and every two parts meet. What the signatures show to be alike is then
 confirmed on the full shingle sets.
 
@@ -34,7 +38,9 @@ SIMILAR = 75  # per cent of the shingles of both documents
 HASHES = 128
 ORDERS = 16
 DEPTH = 2  # hashes that documents in a cell have in common at least; 0.75 alike, two miss each other in all orders twice in a million times
+DEEPEST = 4  # in crowded regions; there, two miss each other in all orders twice in a thousand times
 PART = 2048  # documents of a crowded cell that stay together
+PART_SHINGLES = 1 << 24  # their shingles, where whole sets are compared
 TOGETHER = 128  # documents to compare at once, from several small cells
 LIKELY = 0.6  # share of equal hashes from which a pair is confirmed; 0.75 minus four standard deviations
 SURE = 0.88  # share from which it is similar almost surely
@@ -82,13 +88,36 @@ def _numbered(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([codes, *batch.columns], names=["node", *batch.schema.names])
 
 
+def _prefix(depth: int) -> F.Column:
+    """The first hashes of a signature in the order of column ``order``, which starts at its own hash."""
+    return F.substring(F.concat("signature", "signature"), F.col("order") * (HASHES // ORDERS) + 1, F.lit(depth))
+
+
+def _regions(nodes: DataFrame) -> DataFrame:
+    """Each node once for each order, with the prefix that its cell shares.
+
+    A crowded region is one of copies if more than half of it also share the next hash; it stays whole.
+    """
+    rows = nodes.select("*", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")).withColumn("start", _prefix(DEPTH))
+    for depth in range(DEPTH + 1, DEEPEST + 1):
+        crowded = rows.groupBy("order", "start").count().where(F.col("count") > PART).select("order", "start")
+        inner = rows.join(crowded, ["order", "start"], "left_semi").groupBy("order", "start", _prefix(depth).alias("next")).count()
+        mixed = inner.groupBy("order", "start").agg(F.sum("count").alias("all"), F.max("count").alias("most")).where("2 * most < all")
+        mixed = saved(nodes.sparkSession, mixed.select("order", "start", F.lit(True).alias("mixed")), "regions")
+        if mixed.isEmpty():
+            break
+        deeper = F.when(F.col("mixed"), _prefix(depth)).otherwise(F.col("start"))
+        rows = rows.join(mixed, ["order", "start"], "left").withColumn("start", deeper).drop("mixed")
+    return rows
+
+
 def _cells(nodes: DataFrame) -> DataFrame:
     """Each node once for each order and, where its cell is crowded, for each part that its own part meets."""
-    starts = F.array(*(F.substring("signature", k * (HASHES // ORDERS) + 1, DEPTH) for k in range(ORDERS)))
-    rows = nodes.select("*", F.posexplode(starts).alias("order", "start"))
-    sizes = nodes.select(F.posexplode(starts).alias("order", "start")).groupBy("order", "start").count()
-    crowded = sizes.where(F.col("count") > PART).select("order", "start", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
-    rows = rows.join(F.broadcast(crowded), ["order", "start"], "left")  # 65,536 cells in each order at most
+    rows = _regions(nodes)
+    shingles = F.sum("n_shingles") / PART_SHINGLES if "shingles" in nodes.columns else F.lit(0)
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART, shingles)).cast("int")
+    crowded = rows.groupBy("order", "start").agg(parts.alias("parts")).where("parts > 1")
+    rows = rows.join(crowded, ["order", "start"], "left")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("order", "start", F.least(part, k), F.greatest(part, k)))
     cells = F.when(F.col("parts").isNull(), F.array(F.xxhash64("order", "start"))).otherwise(meets)
@@ -234,7 +263,7 @@ def _connected(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> DataFr
     """The component of each node that is similar to any other."""
     near = _cells(nodes.select("node", F.col("node").alias("component"), "n_shingles", "signature"))
     pairs = saved(spark, near.mapInArrow(_candidates, "a long, b long").distinct(), "pairs")
-    sets = saved(spark, _asked_sets(docs, pairs), "sets")  # whatever is put off has another pair here, too
+    sets = saved(spark, _asked_sets(docs, nodes, pairs), "sets")  # whatever is put off has another pair here, too
     first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
     links = pairs.where("a <> b").join(first, "a").join(second, "b").select("a", "b", "x", "y")
     groups = components(spark, links.mapInArrow(_confirmed, "a long, b long")).toDF("node", "component")
@@ -248,12 +277,18 @@ def _connected(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> DataFr
     return components(spark, links.unionByName(groups.toDF("a", "b"))).toDF("node", "component")
 
 
-def _asked_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The full shingle sets of all nodes in ``pairs``."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select("text").mapInArrow(lambda batches: _numbered(batches, "text"), "node long, text string")
+def _named(column: str) -> tuple[F.Column, F.Column]:
+    """A doc_id as two columns that can be joined on, nulls included."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(0)).alias("id"), F.col(column).isNull().alias("unnamed")
+
+
+def _asked_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The full shingle sets of all nodes in ``pairs``, each from its first document, so that copies don't gather."""
+    key = ["node", "id", "unnamed"]
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", *_named("doc_id")), "node")
+    texts = docs.mapInArrow(lambda batches: _numbered(batches, "text"), "node long, doc_id long, text string").select("node", *_named("doc_id"), "text")
     # The list grows with the documents, so the plan does not depend on whether it happens to be small.
-    texts = texts.join(asked.hint("merge"), "node").dropDuplicates(["node"])
+    texts = texts.join(asked.hint("merge"), key).dropDuplicates(key)
     return texts.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
 
 
@@ -284,13 +319,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     wordless = rows.where("n_shingles = 0").select("doc_id", "node")
     first = groups.where("node = first_node").select(F.col("first_id").alias("doc_id"), "node").unionByName(wordless).distinct()
     key = ["node", "id", "unnamed"]
-    named = lambda c: (F.coalesce(F.col(c).cast("long"), F.lit(0)).alias("id"), F.col(c).isNull().alias("unnamed"))
     columns = [f"c{k}" for k in range(len(docs.columns))]
     doc_id, text = (columns[docs.columns.index(c)] for c in ("doc_id", "text"))
     plain = docs.toDF(*columns)
     schema = T.StructType([T.StructField("node", T.LongType()), *plain.schema.fields])
-    numbered = plain.mapInArrow(lambda batches: _numbered(batches, text), schema).select("*", *named(doc_id))
-    one = numbered.join(first.select("node", *named("doc_id")).hint("merge"), key).dropDuplicates(key)
+    numbered = plain.mapInArrow(lambda batches: _numbered(batches, text), schema).select("*", *_named(doc_id))
+    one = numbered.join(first.select("node", *_named("doc_id")).hint("merge"), key).dropDuplicates(key)
     return one.select(*columns).toDF(*docs.columns)
 
 

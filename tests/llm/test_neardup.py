@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -107,6 +108,20 @@ def test_pairs_put_off_are_compared_on_full_sets():
     assert group == wanted and len(set(wanted.values())) < 100
 
 
+@pytest.mark.parametrize("part", [20, 200, 2048])
+def test_crowded_regions_go_deeper(spark, monkeypatch, part):
+    """However deep cells go, nearly all pairs at the limit meet, and texts don't meet more cells as unrelated ones are added."""
+    monkeypatch.setattr(neardup, "PART", part)
+    rng = np.random.default_rng(5)
+    first = rng.integers(0, 8, (6000, neardup.HASHES)).astype(np.uint8)  # few values, so that many share a prefix
+    second = np.where(rng.random(first.shape) < 0.75, first, rng.integers(100, 108, first.shape)).astype(np.uint8)
+    rows = [(k, 9, x.tobytes()) for k, x in enumerate(np.concatenate([first, second]))]
+    cells = neardup._cells(spark.createDataFrame(rows, "node long, n_shingles long, signature binary")).select("node", "cell").toPandas()
+    met = cells.merge(cells, on="cell").query("node_x + 6000 == node_y")["node_x"].nunique()
+    assert met >= 0.99 * 6000
+    assert len(cells) <= 1.6 * neardup.ORDERS * len(rows)
+
+
 def test_one_row_of_each_group_stays_and_keeps_its_text(spark):
     text = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
     rows = [(1, text(1)), (1, text(1)), (2, text(2)), (3, text(2) + " more"), (None, text(3)), (None, text(3)), (None, text(4)), (4, text(5)), (4, text(6)), (5, None), (5, None)]
