@@ -241,8 +241,9 @@ GROUP BY a.host, a.d
 
 
 def snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows per user in the January user snapshot table."""
-    return cumulative.snapshot_counts(users_cumulated(spark, data_dir), "user_id")
+    """Snapshot rows per user over January, to spot gaps or fan-out in how snapshots are built."""
+    snaps = cumulative.cumulate_range(user_days(web_events(spark, data_dir)), "user_id", JAN_START, JAN_END)
+    return cumulative.snapshot_counts(snaps, "user_id")
 
 
 SNAPSHOT_COUNTS_SQL = _PAIRS_JAN + "SELECT user_id, count(*) AS num_snapshots FROM snaps GROUP BY user_id"
