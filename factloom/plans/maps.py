@@ -11,12 +11,12 @@ from pyspark.sql import types as T
 from ..functions.columns import ts_in_days
 from ..operators import activity_map
 from ..sources.schemas import USER_DEVICES_CUMULATED
-from ..sources.tables import bucket_column, new_table_root, read_written, upsert
+from ..sources.tables import bucket_column, kept_buckets, materialize, new_table_root, read_written, upsert
 from .common import SPAN_END, table, web_events
 
 # Keyed map tables are partitioned by a hash bucket of user_id, so an upsert
 # rewrites only the buckets its users fall in.
-USER_BUCKETS = 16
+BUCKET_USERS = 250_000  # users in a bucket of a new table
 USER_MAPS_STORED = T.StructType([*USER_DEVICES_CUMULATED.fields, T.StructField("user_bucket", T.IntegerType(), True)])
 
 
@@ -67,10 +67,12 @@ FROM c LEFT JOIN u ON c.device_id = u.device_id
 """
 
 
-def write_user_maps(spark: SparkSession, maps: DataFrame, path: str, buckets: int = USER_BUCKETS) -> DataFrame:
+def write_user_maps(spark: SparkSession, maps: DataFrame, path: str) -> DataFrame:
     """Upsert user maps into the keyed table at ``path``: a user's whole map is
-    replaced, not merged; a user repeated within the batch is an error."""
-    stored = USER_MAPS_STORED
+    replaced, not merged; a user repeated within the batch is an error. The first
+    batch settles how many buckets the table has."""
+    stored, maps = USER_MAPS_STORED, materialize(spark, maps)
+    buckets = kept_buckets(spark, path, lambda: max(4, -(-maps.count() // BUCKET_USERS)))
     batch = maps.withColumn("user_bucket", bucket_column(["user_id"], buckets))
     upsert(spark, batch, path, ["user_id", "user_bucket"], ["user_bucket"], stored)
     return read_written(spark, path, stored).select(*USER_DEVICES_CUMULATED.fieldNames())
@@ -133,7 +135,7 @@ SELECT * FROM old WHERE user_id NOT IN (SELECT user_id FROM new)
 
 def explode_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's browser map back to one row per user and browser."""
-    return activity_map.explode_activity_map(user_devices_cumulated(spark, data_dir))
+    return activity_map.explode_activity_map(build_user_devices(web_events(spark, data_dir), table(spark, data_dir, "devices")))
 
 
 EXPLODE_ACTIVITY_MAP_SQL = _BROWSER_ACTIVITY + """
@@ -143,7 +145,7 @@ SELECT user_id, browser_type, event_dates AS date_list FROM uba WHERE browser_ty
 
 def datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date in each user's browser map rewritten as a YYYYMMDD integer."""
-    return activity_map.datelist_int(user_devices_cumulated(spark, data_dir))
+    return activity_map.datelist_int(build_user_devices(web_events(spark, data_dir), table(spark, data_dir, "devices")))
 
 
 DATELIST_INT_SQL = _BROWSER_ACTIVITY + """

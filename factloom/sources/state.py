@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import table_exists
+from .tables import kept_buckets, table_exists
 
 
 class StateTable:
@@ -30,12 +30,10 @@ class StateTable:
         self.name = f"state_{sha256(self.path.encode()).hexdigest()[:24]}"
         if spark.catalog.tableExists(self.name):
             return
-        kept, written = f"{self.path}_buckets", table_exists(spark, self.path)
-        if not table_exists(spark, kept):
-            if written:
-                raise ValueError(f"{self.path} was written without buckets")
-            spark.range(1).select(F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))).alias("buckets")).write.parquet(kept)
-        buckets = spark.read.parquet(kept).first()["buckets"]
+        written = table_exists(spark, self.path)
+        if written and not table_exists(spark, f"{self.path}_buckets"):
+            raise ValueError(f"{self.path} was written without buckets")
+        buckets = kept_buckets(spark, self.path, lambda: int(spark.conf.get("spark.sql.shuffle.partitions")))
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         folders = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,6 +134,12 @@ def _values(partition_by: list[str]) -> F.Column:
     return F.array(*[F.col(c).cast("string") for c in partition_by])
 
 
+def _folder(path: str, partition_by: list[str], values: tuple) -> str:
+    """The folder of a partition whose values are given as text; dates, numbers and plain words need no escapes."""
+    parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values)]
+    return "/".join([path.rstrip("/"), *parts])
+
+
 def partitions_of(spark: SparkSession, path: str, partition_by: list[str]) -> list[tuple]:
     """The partitions of a table as text, one for each folder."""
     if not table_exists(spark, path):
@@ -147,9 +153,9 @@ def replace_listed(df: DataFrame, path: str, partition_by: list[str], listed: li
     replace_partitions(df.observe(seen, F.collect_set(_values(partition_by)).alias("parts")), path, partition_by)
     written = {tuple(r) for r in seen.get["parts"]}
     for values in listed:
-        folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values))
-        if values not in written and table_exists(df.sparkSession, f"{path.rstrip('/')}/{folder}"):
-            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+        folder = _folder(path, partition_by, values)
+        if values not in written and table_exists(df.sparkSession, folder):
+            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -184,7 +190,8 @@ def upsert(
     two keyed inputs). Every partition column must be part of the key, so a
     key's old and new rows share a partition. ``partitions`` names the
     partitions the batch can touch when the caller knows them (e.g. one day or
-    one month), which prunes the read of old rows without scanning the batch.
+    one month), so that the batch isn't asked for them. Only their folders are
+    listed and read.
 
     Old and new rows are merged in one pass: both are shuffled by key and the
     new row wins, so the batch is computed once.
@@ -197,16 +204,13 @@ def upsert(
     if check_batch_key:
         batch = materialize(spark, batch)
         assert_key(batch, key, "upsert batch")
-    if table_exists(spark, path):
-        old = read_written(spark, path, schema)
-        if partitions is not None:
-            wanted = reduce(
-                lambda a, b: a | b,
-                [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in p.items()]) for p in partitions],
-            )
-            old = old.where(wanted)
-        else:
-            old = old.join(batch.select(*partition_by).distinct(), partition_by, "left_semi")
+    if partitions is None:
+        touched = [tuple(r[0]) for r in batch.select(_values(partition_by)).distinct().collect()]  # one for each folder
+    else:
+        touched = [tuple(str(p[c]) for c in partition_by) for p in partitions]
+    stored = [folder for folder in (_folder(path, partition_by, values) for values in touched) if table_exists(spark, folder)]
+    if stored:
+        old = spark.read.schema(schema).option("basePath", path).parquet(*stored).select(*schema.fieldNames())
         both = old.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
         newest = Window.partitionBy(*key).orderBy(F.col("_new").desc())
         # Rows of a single known partition land in one folder whatever the
@@ -231,6 +235,14 @@ def clustered(df: DataFrame, partition_by: list[str], key: list[str]) -> DataFra
     return df.repartitionByRange(*[F.col(c) for c in order])
 
 
+def kept_buckets(spark: SparkSession, path: str, first: Callable[[], int]) -> int:
+    """The number of buckets of the table at ``path``: settled by ``first`` when asked for the first time, then kept beside the table."""
+    kept = f"{path.rstrip('/')}_buckets"
+    if not table_exists(spark, kept):
+        spark.range(1).select(F.lit(first()).alias("buckets")).write.parquet(kept)
+    return spark.read.parquet(kept).first()["buckets"]
+
+
 def bucket_column(key_cols: list[str], buckets: int) -> F.Column:
     """A stable hash bucket of the key, used to partition keyed tables that have
     no natural partition column so that upserts rewrite only touched buckets."""
