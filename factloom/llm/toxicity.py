@@ -22,6 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,8 +120,10 @@ class ToxicityModel:
         return np.column_stack([top, np.log(np.diff(texts.first)), np.ones(len(top))])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the chance that it is toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.evidence(read_letters(texts)) @ self.line, -500, 500)))
+        """For each text, the chance that it is toxic: 0 without any letter."""
+        chance = 1 / (1 + np.exp(-np.clip(self.evidence(read_letters(texts)) @ self.line, -500, 500)))
+        lettered = pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL").to_numpy(zero_copy_only=False)
+        return np.where(lettered, chance, 0.0)
 
 
 def count_words(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarray]:
