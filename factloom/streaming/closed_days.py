@@ -1,33 +1,40 @@
 """Days that close by themselves: each user's daily hits on a stream, given out once.
 
 A hit is in time if it is received before its day closes, some days after the
-day's end. Spark's state store holds the counts of open days. The watermark
-follows the newest day seen; once it passes a day's close, the day's counts are
-appended to a table and leave the state. Hits that come later go to a table of
-their own. Both tables are written exactly once, also over restarts.
+day's end. The stream only stores hits, batch by batch; hits that come later
+go to a table of their own. Once the newest day seen is far enough ahead, the
+days behind it are counted from the stored hits and given out. What was read in
+which order therefore doesn't matter, and no hits are held in memory.
+
+Which days close is noted before they are written, and that they are written
+afterwards, so a stop in between neither loses nor repeats a day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import event_day
 from ..sources.schemas import DECIMAL_ID, WEB_EVENT_ARRIVALS
-from ..sources.tables import new_table_root, read_stream, table_exists
+from ..sources.tables import new_table_root, read_written
+from .jobs import run_stream, store_batch
 
 OPEN_DAYS = 1  # how long a day stays open after its end
-DISORDER = dt.timedelta(days=7)  # how far files may come out of order
+DISORDER = dt.timedelta(days=7)  # how far files of different runs may come out of order
 FILES = 64  # files that one batch reads
 
 USER_DAYS = T.StructType(
     [T.StructField("user_id", DECIMAL_ID), T.StructField("event_date", T.DateType()), T.StructField("num_site_hits", T.LongType())]
 )
+BATCH = T.StructField("batch_id", T.LongType())
+STORED_HITS = T.StructType([*WEB_EVENT_ARRIVALS.fields, BATCH])
+CLOSED_DAYS = T.StructType([T.StructField("closes", T.TimestampType()), USER_DAYS["user_id"], USER_DAYS["num_site_hits"], BATCH])
+CLOSINGS = T.StructType([BATCH, T.StructField("last_day", T.DateType())])
+GIVEN_OUT = T.StructType([BATCH])
 
 
 class OutOfOrderError(RuntimeError):
@@ -43,42 +50,23 @@ def _in_time(open_days: int) -> Column:
     return F.to_date("arrived_at") <= F.date_add(event_day("event_time"), open_days)
 
 
-def closing_counts(hits: DataFrame, open_days: int = OPEN_DAYS, disorder: dt.timedelta = DISORDER) -> DataFrame:
-    """Per user and day, the distinct hits received in time: ``closes`` (the instant at which the day closes), user_id, num_site_hits.
-
-    While hits come in the order in which they were received, the newest day is
-    at most ``open_days`` ahead of any hit in time, so nothing is dropped.
-    """
-    closes = _instant(F.date_add(event_day("event_time"), open_days + 1))
-    rows = hits.where(F.col("user_id").isNotNull() & _in_time(open_days)).withColumn("closes", closes)
-    rows = rows.withWatermark("closes", f"{int((dt.timedelta(days=open_days + 1) + disorder).total_seconds())} seconds")
-    distinct = rows.dropDuplicates(["user_id", "event_time", "arrived_at", "closes"])
-    return distinct.groupBy("closes", "user_id").agg(F.count(F.lit(1)).alias("num_site_hits"))
-
-
-def late_hits(hits: DataFrame, open_days: int = OPEN_DAYS, disorder: dt.timedelta = DISORDER) -> DataFrame:
-    """The distinct hits with a user that were received after their day had closed."""
-    rows = hits.where(F.col("user_id").isNotNull() & ~_in_time(open_days)).withColumn("received", _instant(F.to_date("arrived_at")))
-    rows = rows.withWatermark("received", f"{int((dt.timedelta(days=1) + disorder).total_seconds())} seconds")
-    return rows.dropDuplicates([*WEB_EVENT_ARRIVALS.fieldNames(), "received"]).drop("received")
+def _after(day: dt.date | None) -> Column:
+    """Hits of later days than ``day``; all hits without one."""
+    return F.lit(True) if day is None else F.col("event_time") >= F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
 
 
-def _finish(query: StreamingQuery) -> None:
-    """Wait until all files are read; fail if any row came too late to be counted."""
-    dropped: dict[int, int] = {}
-    while True:
-        ended = query.awaitTermination(5)
-        for progress in query.recentProgress:
-            dropped[progress.batchId] = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if ended:
-            break
-    if any(dropped.values()):
-        raise OutOfOrderError(f"files came further out of order than allowed; {sum(dropped.values())} rows were not counted")
+def closing_counts(hits: DataFrame, open_days: int = OPEN_DAYS) -> DataFrame:
+    """Per user and day, the distinct hits: ``closes`` (the instant at which the day closes), user_id, num_site_hits."""
+    closes = _instant(F.date_add(event_day("event_time"), open_days + 1)).alias("closes")
+    distinct = hits.select(*WEB_EVENT_ARRIVALS.fieldNames()).distinct()
+    return distinct.groupBy(closes, "user_id").agg(F.count(F.lit(1)).alias("num_site_hits"))
 
 
-def _append(rows: DataFrame, path: str) -> None:
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", path)
-    _finish(writer.option("checkpointLocation", f"{path}_checkpoint").trigger(availableNow=True).start())
+def _last_closed(spark: SparkSession, root: str, before: int | None = None) -> dt.date | None:
+    """The last day that is closed, or was before a batch."""
+    closings = read_written(spark, f"{root}/closings", CLOSINGS)
+    earlier = closings if before is None else closings.where(F.col("batch_id") < before)
+    return earlier.agg(F.max("last_day")).first()[0]
 
 
 def _user_days(counts: DataFrame, open_days: int) -> DataFrame:
@@ -86,14 +74,25 @@ def _user_days(counts: DataFrame, open_days: int) -> DataFrame:
     return counts.select("user_id", day.alias("event_date"), "num_site_hits")
 
 
-def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The counts of days that are still open, read from the state store of ``closing_counts``."""
-    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
-    parts = [
-        spark.read.format("statestore").option("operatorId", row.operatorId).load(checkpoint).select("key.closes", "key.user_id", "value.*")
-        for row in operators.select("operatorId").distinct().collect()
-    ]
-    return reduce(DataFrame.unionByName, [part.toDF("closes", "user_id", "num_site_hits") for part in parts])
+def _give_out(spark: SparkSession, root: str, open_days: int) -> None:
+    """Append the days that are noted as closed but not yet as given out to ``{root}/closed_days``."""
+    hits = read_written(spark, f"{root}/hits_in_time", STORED_HITS)
+    closings = read_written(spark, f"{root}/closings", CLOSINGS)
+    for closing in closings.join(read_written(spark, f"{root}/given_out", GIVEN_OUT), "batch_id", "left_anti").orderBy("batch_id").collect():
+        closed = (F.col("batch_id") <= closing.batch_id) & _after(_last_closed(spark, root, closing.batch_id)) & ~_after(closing.last_day)
+        store_batch(closing_counts(hits.where(closed), open_days), f"{root}/closed_days", closing.batch_id)
+        store_batch(spark.range(1).select(F.lit(True).alias("complete")), f"{root}/given_out", closing.batch_id)
+
+
+def close_days(spark: SparkSession, root: str, open_days: int = OPEN_DAYS, disorder: dt.timedelta = DISORDER) -> None:
+    """Close the days that lie far enough behind the newest one and give them out."""
+    closed = read_written(spark, f"{root}/closings", CLOSINGS).agg(F.max("batch_id")).first()[0]
+    new = read_written(spark, f"{root}/hits_in_time", STORED_HITS).where(F.col("batch_id") > F.lit(-1 if closed is None else closed))
+    batch_id, newest = new.agg(F.max("batch_id"), F.max(event_day("event_time"))).first()
+    if newest is not None:
+        last = max(newest - dt.timedelta(days=open_days + 1) - disorder, _last_closed(spark, root) or dt.date.min)
+        store_batch(spark.range(1).select(F.lit(last).alias("last_day")), f"{root}/closings", batch_id)
+    _give_out(spark, root, open_days)
 
 
 def run_closed_user_days(
@@ -101,20 +100,40 @@ def run_closed_user_days(
     source_dir: str,
     root: str,
     open_days: int = OPEN_DAYS,
-    disorder: dt.timedelta = DISORDER,
+    disorder: dt.timedelta | None = None,
     files_per_batch: int = FILES,
 ) -> None:
-    """Read the files that have not been read yet; append closed days to ``{root}/closed_days`` and late hits to ``{root}/late_hits``."""
-    for name, rows in [("closed_days", closing_counts), ("late_hits", late_hits)]:
-        hits = read_stream(spark, source_dir, "web_event_arrivals", files_per_batch)
-        _append(rows(hits, open_days, disorder), f"{root}/{name}")
+    """Read the files that have not been read yet; append closed days to ``{root}/closed_days`` and late hits to ``{root}/late_hits``.
+
+    Days close when all files are read, so those may come in any order. With
+    ``disorder``, days close after each batch already, and files may be out of
+    order by that much. Rows for days that were given out before are an error.
+    """
+    dropped: dict[int, int] = {}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hits = batch.where(F.col("user_id").isNotNull())
+        in_time, closed = hits.where(_in_time(open_days)), _last_closed(spark, root, batch_id)
+        if closed is not None:
+            dropped[batch_id] = in_time.where(~_after(closed)).count()
+        store_batch(in_time.where(_after(closed)), f"{root}/hits_in_time", batch_id)
+        known = read_written(spark, f"{root}/late_hits", STORED_HITS).where(F.col("batch_id") < batch_id).drop("batch_id")
+        late = hits.where(~_in_time(open_days)).distinct().join(known, known.columns, "left_anti")
+        store_batch(late, f"{root}/late_hits", batch_id)
+        if disorder is not None:
+            close_days(spark, root, open_days, disorder)
+
+    run_stream(spark, source_dir, handle, f"{root}/_checkpoint", "web_event_arrivals", files_per_batch)
+    close_days(spark, root, open_days, DISORDER if disorder is None else disorder)
+    if any(dropped.values()):
+        raise OutOfOrderError(f"files came further out of order than allowed; {sum(dropped.values())} rows were not counted")
 
 
 def closed_and_open(spark: SparkSession, root: str, open_days: int = OPEN_DAYS) -> DataFrame:
     """All days so far, as if the open ones closed now: for a source that has come to its end."""
-    days = _user_days(open_counts(spark, f"{root}/closed_days_checkpoint"), open_days)
-    if table_exists(spark, f"{root}/closed_days"):
-        days = days.unionByName(_user_days(spark.read.parquet(f"{root}/closed_days"), open_days))
+    still_open = read_written(spark, f"{root}/hits_in_time", STORED_HITS).where(_after(_last_closed(spark, root)))
+    closed = read_written(spark, f"{root}/closed_days", CLOSED_DAYS).drop("batch_id")
+    days = _user_days(closed.unionByName(closing_counts(still_open, open_days)), open_days)
     return days.select(*USER_DAYS.fieldNames())
 
 

@@ -60,6 +60,27 @@ def test_files_too_far_out_of_order_are_reported(spark, scratch):
     assert counts(closing.closed_and_open(spark, f"{scratch}/other")) == {(1, 1): 1, (2, 1): 1, (1, 9): 2, (7, 2): 1}
 
 
+def test_files_of_one_run_may_come_in_any_order(spark, scratch):
+    newest_first = [[received(1, 28, 1, 28)], [received(1, 1, 5, 1)], [received(2, 14, 2, 15), received(2, 14, 2, 17)], [received(1, 1, 5, 1)]]
+    write_files(spark, f"{scratch}/src", newest_first, name="web_event_arrivals")
+    closing.run_closed_user_days(spark, f"{scratch}/src", f"{scratch}/out", files_per_batch=1)
+    assert spark.read.parquet(f"{scratch}/out/closed_days").count() == 2  # the last day is still open
+    assert counts(closing.closed_and_open(spark, f"{scratch}/out")) == {(1, 1): 1, (2, 14): 1, (1, 28): 1}
+
+
+def test_a_stop_between_closing_and_giving_out_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    write_files(spark, f"{scratch}/src", FILES, name="web_event_arrivals")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(closing, "_give_out", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            closing.run_closed_user_days(spark, f"{scratch}/src", f"{scratch}/out")
+    write_files(spark, f"{scratch}/src", [[received(5, 20, 1, 20)]], first_index=len(FILES), name="web_event_arrivals")
+    closing.run_closed_user_days(spark, f"{scratch}/src", f"{scratch}/out")
+    result = closing.closed_and_open(spark, f"{scratch}/out")
+    assert result.count() == len(counts(result))
+    assert counts(result) == {(1, 1): 2, (2, 1): 1, (2, 2): 1, (1, 3): 1, (1, 4): 1, (2, 5): 1, (5, 20): 1}
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
