@@ -28,7 +28,7 @@ def _stored(spark: SparkSession, df: DataFrame, path: str, partition: str, *key:
 def store_host_audiences(
     spark: SparkSession, data_dir: str, root: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END
 ) -> DataFrame:
-    """Write ``{root}/user_numbers`` and ``{root}/host_audiences``: the users of each host and day as bitmaps."""
+    """Write ``{root}/user_numbers`` and ``{root}/host_audiences``: the users of each host and day as bits."""
     visits = _visits(spark, data_dir, start, end)
     overwrite_table(summaries.numbered(visits, "user_id", "host"), f"{root}/user_numbers")
     numbers = spark.read.parquet(f"{root}/user_numbers")

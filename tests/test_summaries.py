@@ -44,12 +44,20 @@ def test_numbers_are_dense_and_stay(spark):
     count, = more.agg(F.count_distinct("user_id")).first()
     assert more.agg(F.min("number"), F.max("number"), F.count_distinct("number"), F.count("*")).first() == (1, count, count, count)
     assert numbers.join(more, ["user_id", "number"], "left_anti").isEmpty()
-    sets = summaries.audiences(users, more, "user_id", "host")  # over more than one bitmap each
+    sets = summaries.audiences(users, more, "user_id", "host")  # over many words each
     assert {r.host: r.distinct_users for r in summaries.audience_sizes(sets, "host").collect()} == {
         r.host: r["count"] for r in users.distinct().groupBy("host").count().collect()
     }
 
 
+def test_an_audience_takes_little_room_among_many_users(spark):
+    numbers = spark.range(1, 200_001).selectExpr("id as user_id", "id as number")
+    visits = spark.createDataFrame([(1, "a"), (200_000, "a"), (64, "b"), (63, "b")], "user_id long, host string")
+    sets = summaries.audiences(visits, numbers, "user_id", "host")
+    assert {r.host: r.distinct_users for r in summaries.audience_sizes(sets, "host").collect()} == {"a": 2, "b": 2}
+    assert sum(len(str(r.members)) for r in sets.collect()) < 100
+
+
 def test_merged_quantiles_are_close(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     _, rows = duckdb_rows(folder, "SELECT CAST(event_time AS DATE), count(*) FROM web_events WHERE user_id IS NOT NULL GROUP BY user_id, 1")
