@@ -128,8 +128,9 @@ def user_array_step(spark: SparkSession, daily_hits: DataFrame, path: str, day:
     ``daily_hits`` holds (user_id, event_date, num_site_hits) rows; only those
     dated ``day`` are used.
     """
-    table, part = StateTable(spark, path, ARRAY_METRICS, "user_id", ARRAY_PARTITIONS), _month_part(day)
-    daily = daily_hits.where(F.col("event_date") == F.lit(day))
+    expected = lambda: daily_hits.agg(F.approx_count_distinct("user_id")).first()[0]
+    table, part = StateTable(spark, path, ARRAY_METRICS, "user_id", ARRAY_PARTITIONS, expected), _month_part(day)
+    daily = table.dealt(daily_hits.where(F.col("event_date") == F.lit(day)))
     table.replace(reduced.reduce_step(table.read(**part), daily, "user_id", day, HITS), **part)
 
 
@@ -199,8 +200,9 @@ def host_array_step(spark: SparkSession, host_daily: DataFrame, path: str, day:
     ``host_daily`` holds (host, event_date, site_hits, distinct_users) rows;
     only those dated ``day`` are used.
     """
-    table, part = StateTable(spark, path, HOSTS_REDUCED, "host", ARRAY_PARTITIONS), _month_part(day)
-    daily = host_daily.where(F.col("event_date") == F.lit(day))
+    expected = lambda: host_daily.agg(F.approx_count_distinct("host")).first()[0]
+    table, part = StateTable(spark, path, HOSTS_REDUCED, "host", ARRAY_PARTITIONS, expected), _month_part(day)
+    daily = table.dealt(host_daily.where(F.col("event_date") == F.lit(day)))
     table.replace(reduced.reduce_step(table.read(**part), daily, "host", day, HOST_ARRAYS), **part)
 
 

@@ -7,6 +7,7 @@ result is already dealt by key, so it is written back bucket by bucket.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,25 +16,32 @@ from pyspark.sql import types as T
 
 from .tables import kept_buckets, table_exists
 
+BUCKET_KEYS = 100_000  # keys in a bucket of a new table
+
 
 class StateTable:
     """A Parquet table at ``path`` in folders by ``partition_by``, each dealt into buckets by ``key``.
 
     Spark knows buckets only from its catalog, so the folder is registered there
     under a name of its own; a new session or another catalog registers it again.
-    The number of buckets is that of shuffle partitions when the table is first
-    written. It is kept beside the table in ``{path}_buckets``.
+    The number of buckets is settled when the table is first written: that of
+    shuffle partitions, or one for every ``BUCKET_KEYS`` of the ``expected`` keys,
+    so that a step has as many tasks as its rows are worth. It is kept beside the
+    table in ``{path}_buckets``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, partition_by: list[str]):
-        self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), schema, partition_by
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, key: str, partition_by: list[str], expected: Callable[[], int] | None = None
+    ):
+        self.spark, self.path, self.schema, self.partition_by, self.key = spark, path.rstrip("/"), schema, partition_by, key
         self.name = f"state_{sha256(self.path.encode()).hexdigest()[:24]}"
         if spark.catalog.tableExists(self.name):
             return
         written = table_exists(spark, self.path)
         if written and not table_exists(spark, f"{self.path}_buckets"):
             raise ValueError(f"{self.path} was written without buckets")
-        buckets = kept_buckets(spark, self.path, lambda: int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = kept_buckets(spark, self.path, lambda: max(4, -(-expected() // BUCKET_KEYS)) if expected else partitions)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         folders = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(
@@ -43,6 +51,10 @@ class StateTable:
         if written:
             spark.sql(f"MSCK REPAIR TABLE {self.name}")
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """New rows dealt like the stored ones, so that a join on the key leaves those where they are."""
+        return rows.repartition(kept_buckets(self.spark, self.path, lambda: 0), self.key)
+
     def read(self, **partition) -> DataFrame:
         """The rows of one partition, named by its columns; none if it doesn't exist."""
         rows = self.spark.table(self.name)
