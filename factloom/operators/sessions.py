@@ -15,27 +15,26 @@ def user_sessions(events: DataFrame, silence_minutes: int = 30) -> DataFrame:
     new visit. Exact copies of a hit count once; hits without a user are left
     out. Of several pages at the first or last instant, the smallest url stands.
 
-    Copies are dropped before anything is gathered, and hits of one instant are
-    one row from then on. Those are joined up to visits within each hour, then
-    the visits of each day, then those of each user. So the hits of a very busy
-    user are spread over as many tasks as it has active hours.
+    Copies are dropped before anything is gathered. The hits of each hour are
+    then dealt out once, where those of one instant become one row and are joined
+    up to visits. Few visits fit into an hour, so only those are gathered by
+    user: the hits of a very busy user are spread over as many tasks as it has
+    active hours.
     """
-    day, hour = ["user_id", "event_date"], ["user_id", "event_date", "event_hour"]
-    hits = events.where(F.col("user_id").isNotNull()).distinct()
-    instants = hits.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("num_hits"), F.min("url").alias("url"))
+    hour = ["user_id", "event_date", "event_hour"]
+    hits = events.where(F.col("user_id").isNotNull()).distinct().select(
+        "user_id", event_day("event_time").alias("event_date"), F.hour("event_time").alias("event_hour"), "event_time", "url"
+    )
+    instants = hits.repartition(*hour).groupBy(*hour, "event_time").agg(F.count(F.lit(1)).alias("num_hits"), F.min("url").alias("url"))
     spans = instants.select(
-        "user_id",
-        event_day("event_time").alias("event_date"),
-        F.hour("event_time").alias("event_hour"),
+        *hour,
         F.col("event_time").alias("session_start"),
         F.col("event_time").alias("session_end"),
         "num_hits",
         F.col("url").alias("landing_url"),
         F.col("url").alias("exit_url"),
     )
-    for key in (hour, day, ["user_id"]):
-        spans = _joined_up(spans, key, silence_minutes)
-    return spans
+    return _joined_up(_joined_up(spans, hour, silence_minutes), ["user_id"], silence_minutes)
 
 
 def _joined_up(spans: DataFrame, key: list[str], silence_minutes: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import defaultdict
+from contextlib import redirect_stdout
 
 from factloom.operators import graph, sessions
 from factloom.sources.tables import read_table
@@ -81,3 +83,10 @@ def test_plays_on_edges_join_a_player_to_each_of_its_teams(spark):
         ("5", "11", "plays_on", '{"num_games":1}'),
         ("6", "11", "plays_on", '{"num_games":1}'),
     ]
+
+
+def test_hits_are_dealt_out_once_after_copies_are_dropped(spark):
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        sessions.user_sessions(web_events(spark, [hit(1, 1)])).explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 3  # copies, hours, users
