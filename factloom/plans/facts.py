@@ -38,17 +38,13 @@ def load_web_events(spark: SparkSession, data_dir: str, table_root: str | None =
 def write_web_events(events: DataFrame, path: str) -> None:
     """Deduplicate hits and replace the event-day partitions they fall on.
 
-    Exact copies collapse in the map-side partial aggregate of the distinct,
-    so a row repeated many times never reaches one task whole. The distinct
-    rows are then range-partitioned on (event day, every column): each task
-    holds a contiguous slice of time and writes files for one or two days
-    only, instead of every task writing every day, and since distinct rows are
-    totally ordered by all columns, a busy day or instant still splits across
-    tasks.
+    Hits are shuffled once, in ranges of time and then every other column: each
+    task drops the copies in a contiguous slice of time and writes files for one
+    or two days only, instead of every task writing every day, and a busy day or
+    instant still splits across tasks.
     """
-    rows = dedupe.dedupe_rows(events).withColumn("event_date", event_day("event_time"))
-    clustered = rows.repartitionByRange(F.col("event_date"), *[F.col(c) for c in events.columns])
-    replace_partitions(clustered, path, ["event_date"])
+    rows = dedupe.dedupe_in_ranges(events, "event_time").withColumn("event_date", event_day("event_time"))
+    replace_partitions(rows, path, ["event_date"])
 
 
 LOAD_WEB_EVENTS_SQL = "SELECT DISTINCT *, CAST(event_time AS DATE) AS event_date FROM web_events"

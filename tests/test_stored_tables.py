@@ -14,7 +14,7 @@ from factloom.plans import facts, maintenance
 from factloom.sources.appends import DeclaredTable, append_delivery
 from factloom.sources.checks import TableCheckError
 from factloom.sources.schemas import USERS_CUMULATED
-from factloom.sources.tables import overwrite_table
+from factloom.sources.tables import overwrite_table, replace_partitions
 from factloom.sources.versions import new_build, publish, published
 
 from rows import hit, web_events
@@ -78,6 +78,24 @@ def test_readers_see_complete_builds_only(spark, scratch):
         maintenance.rebuild_activity_tables(spark, scratch, scratch, dt.date(2023, 2, 1), dt.date(2023, 1, 1))
 
 
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (200, 2)])  # many copies of one hit collapse before they are dealt out
+def test_loading_shuffles_each_hit_once(spark, scratch, monkeypatch, copies, shuffles):
+    plans = []
+
+    def write(rows, path, partition_by):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace_partitions(rows, path, partition_by)
+
+    monkeypatch.setattr(facts, "replace_partitions", write)
+    hits = [hit(1, 1)] * copies + [hit(None, 1)] * 2 + [hit(1, 2), hit(2, 2)]
+    facts.write_web_events(web_events(spark, hits), scratch)
+    assert plans[0].count("Exchange ") == shuffles
+    stored = pq.read_table(scratch)
+    assert sorted((str(u), str(d)) for u, d in zip(stored["user_id"].to_pylist(), stored["event_date"].to_pylist())) == [
+        ("1", "2023-01-01"), ("1", "2023-01-02"), ("2", "2023-01-02"), ("None", "2023-01-01")
+    ]
+
+
 def test_erasing_is_finished_after_a_stop(spark, scratch):
     big = 2**80 + 1  # more digits than a double keeps
     web_events(spark, [hit(big, 1), hit(big + 1, 1), hit(None, 1), hit(big, 2)]).write.parquet(f"{scratch}/web_events.parquet")
